@@ -6,6 +6,8 @@ expressions take part in whole-stage code generation and predicate placement.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,6 +183,18 @@ def key_hash32(key: Column, seed: int = 42) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
+def double_sql(v) -> str:
+    """A Python float as a SQL double literal (NULL, NaN and infinities included)."""
+    if v is None:
+        return "CAST(NULL AS DOUBLE)"
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return repr(v) + "D"
+
+
 def sql_type_name(dt: T.DataType) -> str:
     """The SQL type name (``bigint``, ``decimal(12,4)``, ``string``...)."""
     return dt.simpleString()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pyroframe.functions.columns import (
     any_missing,
+    any_missing_sql,
+    ident,
     calendar_columns,
     list_mean,
     parse_iso_date_sql,
@@ -111,13 +113,15 @@ def drop_sparse(df: DataFrame, spec: ObservationSpec = FIRE) -> DataFrame:
     return df.drop(*[c for c in spec.sparse_columns if c in df.columns])
 
 
-def missing_or_empty(df: DataFrame) -> F.Column:
+def missing_or_empty_sql(df: DataFrame) -> str:
     """Missing as a delimited export reads it: NULL, NaN, or empty text."""
-    cond = any_missing(df)
-    for f in df.schema.fields:
-        if f.dataType.typeName() == "string":
-            cond = cond | (q(f.name) == "")
-    return cond
+    parts = [any_missing_sql(df)]
+    parts += [f"{ident(f.name)} = ''" for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return " OR ".join(parts)
+
+
+def missing_or_empty(df: DataFrame) -> F.Column:
+    return F.expr(missing_or_empty_sql(df))
 
 
 def build_complete(df: DataFrame, spec: ObservationSpec = FIRE) -> tuple[DataFrame, DataFrame]:

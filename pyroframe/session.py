@@ -19,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs cut long lineages (iterative clustering, streaming state) below this folder.
     It must be a location every executor can reach, so it is never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the session")
     return path.rstrip("/")
