@@ -183,6 +183,11 @@ def key_hash32(key: Column, seed: int = 42) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
+def sql_string(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_sql(v) -> str:
     """A Python float as a SQL double literal (NULL, NaN and infinities included)."""
     if v is None:
