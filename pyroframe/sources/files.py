@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyroframe.functions.columns import q
 
 # CSV settings shared by export and read-back: every field quoted, quotes doubled,
-# and NULL written as an unquoted empty field while empty text is written "".
+# empty text written as "" and NULL as the token \N, so the two stay distinct.
+NULL_TOKEN = "\\N"
 CSV_EXPORT_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_TOKEN,
+    "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -64,7 +63,7 @@ def scan_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a :func:`sink_csv` export with the given schema."""
     reader = spark.read.schema(schema)
     for k, v in CSV_EXPORT_OPTIONS.items():
-        if k not in ("quoteAll", "emptyValue"):
+        if k != "quoteAll":
             reader = reader.option(k, v)
     return reader.option("mode", "FAILFAST").csv(path)
 
@@ -85,8 +84,3 @@ def sink_json_object(spark: SparkSession, pairs: DataFrame, key: str, value: str
         F.struct(q(key).cast("string"), q(value).cast("string"))))).alias("value"))
     obj.coalesce(1).write.mode("overwrite").text(path)
     return path
-
-
-def manifest_to_struct(manifest: dict[str, str]):
-    """Schema JSON text from a saved manifest, kept for callers using ``StructType.fromJson``."""
-    return json.dumps(manifest)
