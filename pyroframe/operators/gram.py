@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyroframe.functions.columns import ident, present_double_sql
+from pyroframe.operators.melt import moments
 
 LISTWISE_SCHEMA = "i int, j int, n long, sxy double"
 PAIRWISE_SCHEMA = "i int, j int, n long, sx double, sy double, sxx double, syy double, sxy double"
@@ -99,21 +100,17 @@ def pairwise_cross_products(df: DataFrame, cols: list[str], shift: list[float])
 
 def column_means(df: DataFrame, cols: list[str], complete_only: bool = False) -> tuple[list, list, list, int]:
     """Means, minima and maxima of each column's present values (or over the rows where
-    all are present), plus the row count used, in one aggregate."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
+    all are present), plus the row count used, from one grouped aggregate."""
     src = df
+    names = list(cols)
     if complete_only:
         src = _numeric_block(df, cols).dropna(how="any")
-        exprs = [f"`_c{k}`" for k in range(len(cols))]
-    else:
-        exprs = [present_double_sql(c, fields[c]) for c in cols]
-    aggs = ["count(1) AS _rows"]
-    for k, e in enumerate(exprs):
-        aggs += [f"avg({e}) AS a{k}", f"min({e}) AS lo{k}", f"max({e}) AS hi{k}"]
-    row = src.selectExpr(*aggs).first()
+        names = [f"_c{k}" for k in range(len(cols))]
+    stats = moments(src, names)
     p = len(cols)
-    return ([row[f"a{k}"] for k in range(p)], [row[f"lo{k}"] for k in range(p)],
-            [row[f"hi{k}"] for k in range(p)], row["_rows"])
+    rows = max([st["rows"] for st in stats.values()] or [0])
+    return ([stats.get(k, {}).get("mean") for k in range(p)], [stats.get(k, {}).get("min") for k in range(p)],
+            [stats.get(k, {}).get("max") for k in range(p)], rows)
 
 
 def shift_of(means: list) -> list[float]:

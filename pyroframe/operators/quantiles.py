@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyroframe.functions.columns import present_double, q
+from pyroframe.functions.columns import present_double, present_double_sql, q
 
 MAX_COLLECTED_BINS = 262_144
 
@@ -43,12 +43,18 @@ class _Target:
 def _long_values(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
     """Unpivot ``cols`` into (c, x) rows of non-missing values."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    if value_type == "double":
+    if value_type == "double" and len(cols) > 1:
+        exprs = []
+    elif value_type == "double":
         exprs = [present_double(c, fields[c]) for c in cols]
     else:
         exprs = [q(c).cast(value_type) for c in cols]
     if len(cols) == 1:
         out = df.select(F.lit(0).alias("c"), exprs[0].alias("x"))
+    elif value_type == "double":
+        parts = ", ".join(f"named_struct('c', {i}, 'x', {present_double_sql(c, fields[c])})"
+                          for i, c in enumerate(cols))
+        out = df.selectExpr(f"inline(array({parts}))")
     else:
         out = df.select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("c"), e.alias("x")) for i, e in enumerate(exprs)])))
@@ -57,6 +63,11 @@ def _long_values(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
 
 def column_stats(df: DataFrame, cols: list[str], value_type: str = "double") -> list[tuple]:
     """(count, min, max) of the non-missing values of each column, in one aggregate."""
+    if value_type == "double" and len(cols) > 1:
+        rows = {r["c"]: r for r in _long_values(df, cols, value_type).groupBy("c").agg(
+            F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
+        return [(rows[i]["n"], rows[i]["lo"], rows[i]["hi"]) if i in rows else (0, None, None)
+                for i in range(len(cols))]
     fields = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for c in cols:

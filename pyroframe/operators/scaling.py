@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyroframe.functions.columns import double_sql, ident, present_double_sql
+from pyroframe.operators.melt import moments
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,16 @@ class Scaler:
 
 
 def _fit(df: DataFrame, cols, centred: bool, deviation: str) -> Scaler:
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    for i, c in enumerate(cols):
-        x = present_double_sql(c, fields[c])
-        aggs += [f"avg({x}) AS a{i}", f"{deviation}({x}) AS s{i}", f"min({x}) AS lo{i}", f"max({x}) AS hi{i}"]
-    row = df.selectExpr(*aggs).first()
+    stats = moments(df, list(cols))
     centre, scale, constant = [], [], []
     for i in range(len(cols)):
-        s = row[f"s{i}"]
-        flat = row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"] or not s
-        centre.append(row[f"a{i}"] if centred else 0.0)
+        st = stats.get(i, {})
+        s = st.get("std_pop" if deviation == "stddev_pop" else "std")
+        lo, hi = st.get("min"), st.get("max")
+        flat = lo is None or lo == hi or not s
+        centre.append(st.get("mean") if centred else 0.0)
         scale.append(1.0 if flat else s)
-        constant.append(flat and (not centred or row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]))
+        constant.append(flat and (not centred or lo is None or lo == hi))
     return Scaler(tuple(cols), tuple(centre), tuple(scale), tuple(constant))
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyroframe.functions.columns import ident, is_numeric, missing_sql, present_double_sql, sql_type_name
+from pyroframe.functions.columns import ident, is_numeric, sql_type_name
+from pyroframe.operators.melt import per_column
 from pyroframe.sources.deliveries import file_fingerprints, parse_records, validation_report
 
 LINES_SCHEMA = T.StructType([
@@ -82,23 +83,17 @@ class DeliveryState:
 
 def _profile_partials(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Per column: rows, missing count, and (numeric) count, mean, M2, min, max."""
-    aggs = ["count(1) AS _rows"]
-    structs = []
-    for i, f in enumerate(schema.fields):
-        aggs.append(f"count_if({missing_sql(f.name, f.dataType)}) AS m{i}")
-        if is_numeric(f.dataType):
-            v = present_double_sql(f.name, f.dataType)
-            aggs += [f"count({v}) AS c{i}", f"avg({v}) AS a{i}", f"var_pop({v}) * count({v}) AS q{i}",
-                     f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
-            stats = f"c{i}, a{i}, q{i}, lo{i}, hi{i}"
-        else:
-            stats = "0L, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
-        c, a, qq, lo, hi = [s.strip() for s in stats.split(",")]
-        structs.append(
-            f"named_struct('position', {i}, 'column_name', '{f.name}', "
-            f"'data_type', '{sql_type_name(f.dataType)}', 'numeric', {str(is_numeric(f.dataType)).lower()}, "
-            f"'rows', _rows, 'missing', m{i}, 'n', {c}, 'mean', {a}, 'm2', {qq}, 'lo', {lo}, 'hi', {hi})")
-    return records.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(structs)}))")
+    names = [f.name for f in schema.fields]
+    stats = per_column(records, [
+        F.count(F.lit(1)).alias("rows"), F.count_if("m").alias("missing"), F.count("v").alias("n"),
+        F.avg("v").alias("mean"), (F.var_pop("v") * F.count("v")).alias("m2"),
+        F.min("v").alias("lo"), F.max("v").alias("hi")], names)
+    meta = records.sparkSession.createDataFrame(
+        [(i, f.name, sql_type_name(f.dataType), is_numeric(f.dataType)) for i, f in enumerate(schema.fields)],
+        "c int, column_name string, data_type string, numeric boolean")
+    return meta.join(F.broadcast(stats), "c", "left").selectExpr(
+        "c AS position", "column_name", "data_type", "numeric", "coalesce(rows, 0L) AS rows",
+        "coalesce(missing, 0L) AS missing", "coalesce(n, 0L) AS n", "mean", "m2", "lo", "hi")
 
 
 def merged_profile(partials: DataFrame) -> DataFrame:

@@ -75,13 +75,12 @@ def test_describe_and_missing(spark):
 
 
 def test_column_summary_one_scan(spark):
-    cols = ", ".join(f"c{i} double" for i in range(150))
-    df = spark.createDataFrame([tuple(float(i + j) for i in range(150)) for j in range(3)], cols)
+    df = spark.range(3).selectExpr(*[f"CAST(id + {i} AS DOUBLE) AS c{i}" for i in range(150)])
     report = P.column_summary(df)
     rows = report.collect()
     assert len(rows) == 150 and rows[10]["mean"] == 11.0
     plan = report._jdf.queryExecution().executedPlan().toString()
-    assert plan.split("== Initial Plan ==")[0].count("Scan") == 1
+    assert plan.split("== Initial Plan ==")[0].count("Range (") == 1
 
 
 def test_float32_audit(spark):
