@@ -95,12 +95,15 @@ def _bucket(x: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 def select_ranks(df: DataFrame, cols: list[str], ranks: dict[str, list[int]],
                  value_type: str = "double", bins: int = 65536,
-                 max_passes: int = 200, stats: list[tuple] | None = None) -> dict[str, dict[int, object]]:
+                 max_passes: int = 200, stats: list[tuple] | None = None,
+                 detail: dict | None = None) -> dict[str, dict[int, object]]:
     """Values at the given 0-based ranks of each column's sorted non-missing values.
 
     ``ranks`` maps a column name to the ranks wanted; ranks outside [0, n) give None.
     ``value_type`` is the type the values are compared in (``double`` ignores NaN;
-    ``bigint`` keeps integer keys exact).
+    ``bigint`` keeps integer keys exact). When ``detail`` is given it receives, per
+    (column, rank), the number of values below the found value and, once resolved by a
+    pass, how many values equal it.
     """
     stats = stats if stats is not None else column_stats(df, cols, value_type)
     targets: list[_Target] = []
@@ -160,6 +163,9 @@ def select_ranks(df: DataFrame, cols: list[str], ranks: dict[str, list[int]],
             out[c][k] = None
     for t in targets:
         out[cols[t.col]][t.rank] = t.value
+    if detail is not None:
+        for t in targets:
+            detail[(cols[t.col], t.rank)] = (t.offset, t.size)
     return out
 
 
@@ -222,12 +228,16 @@ def smallest_keys_cutoff(df: DataFrame, order_col: str, key_col: str, k: int) ->
     """
     if k <= 0:
         return None
-    first = select_ranks(df, [order_col], {order_col: [k - 1]}, "bigint")
+    info: dict = {}
+    first = select_ranks(df, [order_col], {order_col: [k - 1]}, "bigint", detail=info)
     h = first[order_col][k - 1]
     if h is None:
         raise ValueError("k exceeds the number of rows")
-    below = df.where(F.col(order_col) < h).count()
-    ties = df.where(F.col(order_col) == h)
+    below, equal = info[(order_col, k - 1)]
     need = k - below
+    if need == equal:
+        # Every row at the cut-off value is taken; no key tie-break is needed.
+        return h, None
+    ties = df.where(F.col(order_col) == h)
     second = select_ranks(ties, [key_col], {key_col: [need - 1]}, "bigint")
     return h, second[key_col][need - 1]

@@ -26,6 +26,9 @@ from pyroframe.operators.gram import column_means, listwise_cross_products, shif
 
 MAX_TREE_DEPTH = 30
 NULL_DIRECTION = 1e-10
+# Deep trees: keep each row's node id cached between levels instead of re-walking the
+# trees, and let one pass over the data grow more nodes.
+TREE_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 
 def check_depth(depth: int) -> int:
@@ -78,21 +81,21 @@ def assemble(df: DataFrame, features: list[str], keep=(), out: str = "features",
 
 def fit_tree(train: DataFrame, features, target, max_depth=30, seed=42, max_bins=32):
     return DecisionTreeRegressor(featuresCol="features", labelCol=target, maxDepth=check_depth(max_depth),
-                                 minInstancesPerNode=1, maxBins=max_bins, seed=seed).fit(train)
+                                 minInstancesPerNode=1, maxBins=max_bins, seed=seed, **TREE_SETTINGS).fit(train)
 
 
 def fit_forest(train: DataFrame, features, target, trees=10, max_depth=30, seed=42,
                subset="all", max_bins=32):
     return RandomForestRegressor(featuresCol="features", labelCol=target, numTrees=trees,
                                  maxDepth=check_depth(max_depth), featureSubsetStrategy=subset,
-                                 bootstrap=True, maxBins=max_bins, seed=seed).fit(train)
+                                 bootstrap=True, maxBins=max_bins, seed=seed, **TREE_SETTINGS).fit(train)
 
 
 def fit_boosted(train: DataFrame, features, target, rounds=10, max_depth=30, subsample=0.5,
                 step=0.3, seed=42, max_bins=32):
     return GBTRegressor(featuresCol="features", labelCol=target, maxIter=rounds,
                         maxDepth=check_depth(max_depth), stepSize=step, subsamplingRate=subsample,
-                        lossType="squared", maxBins=max_bins, seed=seed).fit(train)
+                        lossType="squared", maxBins=max_bins, seed=seed, **TREE_SETTINGS).fit(train)
 
 
 def fit_gbt_pipeline(train: DataFrame, features: list[str], target: str, rounds=100, max_depth=30,
@@ -102,7 +105,7 @@ def fit_gbt_pipeline(train: DataFrame, features: list[str], target: str, rounds=
               StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True),
               GBTRegressor(featuresCol="features", labelCol=target, maxIter=rounds,
                            maxDepth=check_depth(max_depth), stepSize=step, subsamplingRate=1.0,
-                           maxBins=max_bins, seed=seed)]
+                           maxBins=max_bins, seed=seed, **TREE_SETTINGS)]
     return Pipeline(stages=stages).fit(train)
 
 

@@ -25,6 +25,8 @@ def smallest_hash_flag(df: DataFrame, key: str, k: int, seed: int = 42) -> Colum
     keyed = df.select(key_hash32(F.col(ident(key)), seed).alias("_h"), F.col(ident(key)).alias("_k"))
     h, kk = smallest_keys_cutoff(keyed, "_h", "_k", k)
     hcol = key_hash32(F.col(ident(key)), seed)
+    if kk is None:
+        return hcol <= F.lit(h)
     return (hcol < F.lit(h)) | ((hcol == F.lit(h)) & (F.col(ident(key)) <= F.lit(kk)))
 
 
