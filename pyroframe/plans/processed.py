@@ -132,3 +132,28 @@ def build_complete(df: DataFrame, spec: ObservationSpec = FIRE) -> tuple[DataFra
     """
     narrowed = drop_sparse(df, spec)
     return narrowed.where(~missing_or_empty(narrowed)), narrowed
+
+
+# Weather, fuel and terrain variables, each delivered as five per-polygon statistics.
+WEATHER_VARIABLES = ("t2m", "d2m", "rh", "wspd", "u10", "v10", "tp", "ssr", "swvl1", "lai", "ndvi", "evi",
+                     "elev", "slope", "ffmc", "dmc", "dc", "isi", "bui", "fwi")
+WEATHER_STATISTICS = ("min", "max", "mean", "std", "med")
+
+# Named columns of a raw observation, in delivery order, with their SQL types.
+BASE_COLUMNS = (
+    ("obs_id", "bigint"), ("Polygon_ID", "bigint"), ("acq_date", "string"), ("acq_time", "string"),
+    ("frp", "string"), ("Shape", "string"), ("area_km2", "decimal(12,4)"), ("lc_class", "smallint"),
+    ("is_protected", "tinyint"), ("CH_mean", "double"), ("TEMP_ave", "string"), ("WCOMP", "double"),
+    ("WDIR_ave", "double"), ("Neighbour", "bigint"), ("Neighbour_frp", "string"),
+    ("Neighbour_acq_time", "string"), ("Neighbour_Shape", "string"), ("Neighbour_c_longitude", "double"),
+    ("Neighbour_CH_mean", "double"),
+)
+
+
+def observation_schema():
+    """The raw observation schema: the named columns, then every variable's statistics."""
+    from pyspark.sql import types as T
+    fields = [T.StructField(n, T._parse_datatype_string(t), True) for n, t in BASE_COLUMNS]
+    fields += [T.StructField(f"{v}_{s}", T.DoubleType(), True)
+               for v in WEATHER_VARIABLES for s in WEATHER_STATISTICS]
+    return T.StructType(fields)
