@@ -341,8 +341,14 @@ def pca_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     data = processed_exact(spark, data_dir).data
     feats = [c for c in data.columns if c not in ("obs_id", "Polygon_ID", "frp")]
     k = min(max(PCA_SIZES), len(feats))
-    scores, _ = pca_scores(data, feats, k, keep=["obs_id", "frp"])
     base = output_path(spark, "datasets", "pca_full")
+    staged = fresh_dir(spark, "pca-input")
+    sink_dataset(data, staged)
+    data = spark.read.parquet(staged)
+    if data.limit(2).count() < 2:
+        scores = data.selectExpr("obs_id", "frp", *[f"CAST(NULL AS DOUBLE) AS pca_{i}" for i in range(k)])
+    else:
+        scores, _ = pca_scores(data, feats, k, keep=["obs_id", "frp"])
     sink_dataset(scores, base)
     full = spark.read.parquet(base)
     for size in PCA_SIZES:
@@ -358,7 +364,13 @@ def pca_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = [c for c in data.columns if c not in skip]
     scaled = fit_standardizer(data, feats).transform(data, keep=["obs_id", "frp"])
     k = min(max(PCA_SIZES), len(feats))
-    scores, _ = pca_scores(scaled, feats, k, keep=["obs_id", "frp"], prefix="PC", start=1)
+    staged = fresh_dir(spark, "pca-input")
+    sink_dataset(scaled, staged)
+    scaled = spark.read.parquet(staged)
+    if scaled.limit(2).count() < 2:
+        scores = scaled.selectExpr("obs_id", "frp", *[f"CAST(NULL AS DOUBLE) AS PC{i}" for i in range(1, k + 1)])
+    else:
+        scores, _ = pca_scores(scaled, feats, k, keep=["obs_id", "frp"], prefix="PC", start=1)
     scores = scores.withColumn("frp", F.col("frp").cast("double"))
     base = output_path(spark, "datasets", "pca_standardized_full")
     sink_dataset(scores, base)
@@ -472,6 +484,8 @@ def neural_net_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
+    if prep.train_rows == 0:
+        return prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction")
     model = R.fit_linear(prep.train, prep.features, prep.target)
     return model.predict(prep.test, keep=["obs_id", "frp"])
 
@@ -501,6 +515,8 @@ def gbt_scaled_eval(spark: SparkSession, data_dir: str, rounds: int = 100, max_d
     R.check_depth(max_depth)
     data = processed_exact(spark, data_dir).data
     prep = M.hash_split_prepare(data)
+    if prep.train_rows == 0:
+        return M.draft_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     model = R.fit_gbt_pipeline(prep.train, prep.features, prep.target, rounds=rounds, max_depth=max_depth)
     scored = model.transform(prep.test).select(prep.key, prep.target, "prediction")
     return M.draft_metrics(prep, scored)
@@ -510,6 +526,8 @@ def forest_draft_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten bagged trees of depth 20, a third of the features per split, hash split."""
     data = processed_exact(spark, data_dir).data
     prep = M.hash_split_prepare(data)
+    if prep.train_rows == 0:
+        return M.draft_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     train = R.persisted(R.assemble(prep.train, prep.features, keep=(prep.target,)))
     model = R.fit_forest(train, prep.features, prep.target, trees=10, max_depth=20, seed=42, subset="onethird")
     scored = model.transform(R.assemble(prep.test, prep.features, keep=(prep.key, prep.target)))
@@ -526,9 +544,12 @@ def tree_importance(spark: SparkSession, data_dir: str, rounds: int = 100, max_d
     train_rows = held.where("split = 'train'").drop("split")
     scaled = fit_standardizer(train_rows, feats).transform(train_rows, keep=("frp",))
     train = R.persisted(R.assemble(scaled, feats, keep=("frp",)))
-    model = R.fit_boosted(train, feats, "frp", rounds=rounds, max_depth=R.check_depth(max_depth),
-                          subsample=1.0, step=0.1, seed=42)
-    rows = M.importance_report(model, feats)
+    if train.limit(1).count() == 0:
+        rows = [(i, f, 0.0) for i, f in enumerate(feats)]
+    else:
+        model = R.fit_boosted(train, feats, "frp", rounds=rounds, max_depth=R.check_depth(max_depth),
+                              subsample=1.0, step=0.1, seed=42)
+        rows = M.importance_report(model, feats)
     report = spark.createDataFrame(rows, "rank int, feature string, importance double")
     sink_report(report, output_path(spark, "reports", "tree_importance"), order_by=["rank"])
     train.unpersist()

@@ -78,7 +78,10 @@ def evaluate(prep: Prepared, name: str, validation_fraction: float = 0.1,
     """
     start = time.time()
     history = None
-    if name == "lr":
+    if prep.train_rows == 0:
+        # Nothing to fit on: the metrics stay NULL (and the row counts say why).
+        scored = prep.test.selectExpr(ident(prep.key), ident(prep.target), "CAST(NULL AS DOUBLE) AS prediction")
+    elif name == "lr":
         model = R.fit_linear(prep.train, prep.features, prep.target)
         scored = model.predict(prep.test, keep=[prep.key, prep.target])
     elif name in ("dt", "rf", "xgb"):
