@@ -65,7 +65,7 @@ PROCESSED_COLUMNS = ["obs_id", "frp", "acq_time", "acq_year", "acq_month", "acq_
 
 def build_processed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw observations into the processed dataset (approximate quartiles with 5%
-    rank error, as the original pipeline), write it, and write the row-count audit."""
+    rank error, from one pass), write it, and write the row-count audit."""
     raw = observations(spark, data_dir)
     result = build_processed(raw, relative_error=0.05)
     path = output_path(spark, "datasets", "processed")
@@ -102,10 +102,10 @@ def column_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).option("header", "true").option("escape", '"').csv(path)
 
 
-def legacy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column with its type; numeric columns with count, mean, std and exact quartiles."""
     report = P.describe_numeric(observations(spark, data_dir), relative_error=None, all_columns=True)
-    path = output_path(spark, "reports", "legacy_summary")
+    path = output_path(spark, "reports", "column_description")
     sink_report(report, path)
     return spark.read.schema(report.schema).option("header", "true").option("escape", '"').csv(path)
 
@@ -358,7 +358,7 @@ def pca_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legacy projection: PCA of standardized features, scores PC1 onwards, target last."""
+    """PCA of standardized features: centred scores PC1 onwards, target last."""
     data = processed_exact(spark, data_dir).data
     skip = {"obs_id", "Polygon_ID", "acq_time", "CH_mean", "Neighbour_CH_mean", "frp"}
     feats = [c for c in data.columns if c not in skip]
@@ -511,27 +511,27 @@ def benchmark_models(spark: SparkSession, data_dir: str, models=M.MODEL_NAMES) -
 
 
 def gbt_scaled_eval(spark: SparkSession, data_dir: str, rounds: int = 100, max_depth: int = 30) -> DataFrame:
-    """Scaling plus boosting as one MLlib pipeline, on the draft's hash split."""
+    """Scaling plus boosting as one MLlib pipeline, on the per-row hash split."""
     R.check_depth(max_depth)
     data = processed_exact(spark, data_dir).data
     prep = M.hash_split_prepare(data)
     if prep.train_rows == 0:
-        return M.draft_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
+        return M.error_fit_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     model = R.fit_gbt_pipeline(prep.train, prep.features, prep.target, rounds=rounds, max_depth=max_depth)
     scored = model.transform(prep.test).select(prep.key, prep.target, "prediction")
-    return M.draft_metrics(prep, scored)
+    return M.error_fit_metrics(prep, scored)
 
 
-def forest_draft_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_hash_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten bagged trees of depth 20, a third of the features per split, hash split."""
     data = processed_exact(spark, data_dir).data
     prep = M.hash_split_prepare(data)
     if prep.train_rows == 0:
-        return M.draft_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
+        return M.error_fit_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     train = R.persisted(R.assemble(prep.train, prep.features, keep=(prep.target,)))
     model = R.fit_forest(train, prep.features, prep.target, trees=10, max_depth=20, seed=42, subset="onethird")
     scored = model.transform(R.assemble(prep.test, prep.features, keep=(prep.key, prep.target)))
-    return M.draft_metrics(prep, scored.select(prep.key, prep.target, "prediction"))
+    return M.error_fit_metrics(prep, scored.select(prep.key, prep.target, "prediction"))
 
 
 def tree_importance(spark: SparkSession, data_dir: str, rounds: int = 100, max_depth: int = 30) -> DataFrame:

@@ -130,7 +130,7 @@ def write_metric_report(long_metrics: DataFrame, path: str) -> str:
 
 def hash_split_prepare(processed: DataFrame, key: str = "obs_id", target: str = "frp",
                        test_weight: float = 0.1, seed: int = 42) -> Prepared:
-    """Approximate split by per-row hash (the draft's weighted random split), unscaled."""
+    """Approximate split by per-row hash (weights 0.9 and 0.1), unscaled."""
     features = model_features(processed, target)
     base = processed.select(F.col(ident(key)), F.col(ident(target)).cast("double").alias(target),
                             *[F.col(ident(c)).cast("double").alias(c) for c in features])
@@ -140,7 +140,7 @@ def hash_split_prepare(processed: DataFrame, key: str = "obs_id", target: str =
     return Prepared(train, test, features, target, key, train.count(), test.count())
 
 
-def draft_metrics(prep: Prepared, scored: DataFrame) -> DataFrame:
+def error_fit_metrics(prep: Prepared, scored: DataFrame) -> DataFrame:
     m = R.regression_metrics(scored, prep.target)
     return m.selectExpr(f"{prep.train_rows}L AS train_rows", f"{prep.test_rows}L AS test_rows",
                         "mse", "rmse", "r2")

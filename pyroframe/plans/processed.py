@@ -4,7 +4,7 @@
 calendar and season features, remove target outliers, drop incomplete rows. Quartiles
 are taken before incomplete rows go, which changes which rows survive.
 
-``build_complete`` (the legacy path): drop the mostly-empty columns first, then every
+``build_complete`` (completeness cleaning): drop the mostly-empty columns first, then every
 row that still holds a missing value.
 """
 
@@ -125,7 +125,7 @@ def missing_or_empty(df: DataFrame) -> F.Column:
 
 
 def build_complete(df: DataFrame, spec: ObservationSpec = FIRE) -> tuple[DataFrame, DataFrame]:
-    """Legacy cleaning: drop the mostly-empty columns, then rows with a missing value.
+    """Completeness cleaning: drop the mostly-empty columns, then rows with a missing value.
 
     Returns (complete rows, the table after the column drop) so callers can report
     incomplete-row statistics over the latter.
