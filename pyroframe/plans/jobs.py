@@ -576,13 +576,18 @@ def ingest_original(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery files typed by the manifest, matched by column name."""
+    """Delivery files typed by the manifest, matched by column name; the typed dataset
+    (every delivered column) is written, a fixed selection of columns returned."""
     lines = _lines(spark, data_dir)
     manifest = read_table(spark, data_dir, "column_types")
     order = [r["column_name"] for r in manifest.select("column_name").collect()]
     schema = D.manifest_schema(manifest, D.delivered_columns(lines, order))
     records, _ = D.parse_records(lines, schema, lineage=("file_name", "line_no"))
-    return records
+    path = output_path(spark, "datasets", "typed_deliveries")
+    sink_dataset(records, path)
+    listed = ["file_name", "line_no", "obs_id", "Polygon_ID", "area_km2", "lc_class", "is_protected", "CH_mean",
+              "TEMP_ave", "tp_med", "acq_date"]
+    return spark.read.parquet(path).select(*[q(c) for c in listed if c in records.columns])
 
 
 def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
