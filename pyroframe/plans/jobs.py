@@ -8,8 +8,6 @@ replaces the previous version.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +35,15 @@ from pyroframe.operators.pca import pca_scores
 from pyroframe.operators.sampling import class_by_mean, sample_exact, split_exact, split_weighted
 from pyroframe.operators.scaling import fit_standardizer, fit_unit_variance, to_long
 from pyroframe.plans import models as M
-from pyroframe.plans.processed import FIRE, build_complete, build_processed, missing_or_empty_sql, row_audit
+from pyroframe.plans.processed import (
+    FIRE,
+    WEATHER_STATISTICS,
+    WEATHER_VARIABLES,
+    build_complete,
+    build_processed,
+    missing_or_empty_sql,
+    row_audit,
+)
 from pyroframe.session import fresh_dir, output_path
 from pyroframe.sources import deliveries as D
 from pyroframe.sources.files import scan_csv_export, sink_csv, sink_dataset, sink_json_object, sink_report
@@ -313,8 +319,9 @@ def select_top_features_absolute(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- scaling and projection
 
 def _weather_features(raw: DataFrame) -> list[str]:
-    return [c for c in raw.columns if re.fullmatch(r"[A-Za-z0-9]+_(min|max|mean|std|med)", c)
-            and c not in ("CH_mean", "Neighbour_CH_mean", "TEMP_ave") and not c.startswith("Neighbour")]
+    """The variable x statistic feature columns present in the table, in table order."""
+    wanted = {f"{v}_{s}" for v in WEATHER_VARIABLES for s in WEATHER_STATISTICS}
+    return [c for c in raw.columns if c in wanted]
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,7 +555,7 @@ def tree_importance(spark: SparkSession, data_dir: str, rounds: int = 100, max_d
         rows = [(i, f, 0.0) for i, f in enumerate(feats)]
     else:
         model = R.fit_boosted(train, feats, "frp", rounds=rounds, max_depth=R.check_depth(max_depth),
-                              subsample=1.0, step=0.1, seed=42)
+                              subsample=1.0, step=0.3, seed=42)
         rows = M.importance_report(model, feats)
     report = spark.createDataFrame(rows, "rank int, feature string, importance double")
     sink_report(report, output_path(spark, "reports", "tree_importance"), order_by=["rank"])
