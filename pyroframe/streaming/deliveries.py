@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from pyroframe.functions.columns import ident, is_numeric, sql_type_name
 from pyroframe.operators.melt import per_column
+from pyroframe.session import join_small
 from pyroframe.sources.deliveries import file_fingerprints, parse_records, validation_report
 
 LINES_SCHEMA = T.StructType([
@@ -132,7 +133,13 @@ def process_batch(state: DeliveryState, schema: T.StructType, expected_columns:
     earliest = (records.groupBy("obs_id").agg(F.min_by(F.struct(*[F.col(ident(c)) for c in cols]), first).alias("_r"))
                 .select("obs_id", *[F.col("_r")[c].alias(c) for c in cols]))
     before = state.read("records")
-    fresh = earliest if before is None else earliest.join(before.select("obs_id"), "obs_id", "left_anti")
+    if before is None:
+        fresh = earliest
+    else:
+        # Keys of this batch already ingested: scan the ingested keys against the
+        # batch's keys (broadcast after a size check), then drop them from the batch.
+        seen = join_small(before.select("obs_id"), earliest.select("obs_id"), "obs_id", "left_semi")
+        fresh = earliest.join(seen, "obs_id", "left_anti")
     fresh = fresh.select("file_name", "line_no", "received_at", *[F.col(ident(f.name)) for f in schema.fields])
     fresh.write.mode("overwrite").parquet(out("records"))
     quarantine.write.mode("overwrite").parquet(out("quarantine"))
