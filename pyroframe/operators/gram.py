@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyroframe.functions.columns import ident, present_double_sql
+from pyroframe.functions.columns import present_double_sql
 from pyroframe.operators.melt import moments
 
 LISTWISE_SCHEMA = "i int, j int, n long, sxy double"
@@ -116,6 +116,3 @@ def column_means(df: DataFrame, cols: list[str], complete_only: bool = False) ->
 def shift_of(means: list) -> list[float]:
     return [0.0 if m is None or not np.isfinite(m) else float(m) for m in means]
 
-
-def quoted(cols: list[str]) -> list[str]:
-    return [ident(c) for c in cols]

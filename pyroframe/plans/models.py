@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +151,3 @@ def importance_report(model, features: list[str]) -> list[tuple]:
     order = sorted(range(len(features)), key=lambda i: (-imp[i], i))
     return [(r, features[i], float(imp[i])) for r, i in enumerate(order)]
 
-
-def vector_column(df: DataFrame, col: str, n: int, prefix: str) -> DataFrame:
-    arr = vector_to_array(col)
-    return df.select("*", *[arr[i].alias(f"{prefix}{i}") for i in range(n)])

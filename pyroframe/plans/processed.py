@@ -22,7 +22,6 @@ from pyroframe.functions.columns import (
     calendar_columns,
     list_mean,
     parse_iso_date_sql,
-    q,
 )
 from pyroframe.operators.clean import Fences, iqr_fences, within_fences
 
