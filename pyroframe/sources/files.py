@@ -84,3 +84,38 @@ def sink_json_object(spark: SparkSession, pairs: DataFrame, key: str, value: str
         F.struct(q(key).cast("string"), q(value).cast("string"))))).alias("value"))
     obj.coalesce(1).write.mode("overwrite").text(path)
     return path
+
+
+PANDAS_TYPES = {"int64": "bigint", "float64": "double", "float32": "float", "object": "string"}
+
+
+def scan_csv_typed(spark: SparkSession, path: str, manifest: dict[str, str], sep: str = ",") -> DataFrame:
+    """Read delimited files with each column's type from ``manifest`` (column name ->
+    ``int64``, ``float64``, ``float32`` or ``object``), matched by header name.
+
+    Spark binds a given schema by position, so the schema is ordered by the file's own
+    header (read from the first line only); names the manifest lacks are text, and
+    manifest names the file lacks are ignored.
+    """
+    from pyspark.sql import types as T
+    header = spark.read.text(path).limit(1).first()
+    if header is None:
+        return spark.createDataFrame([], T.StructType([]))
+    names = [n.strip('"') for n in header[0].rstrip("\r").split(sep)]
+    fields = [T.StructField(n, T._parse_datatype_string(PANDAS_TYPES.get(manifest.get(n, "object"), "string")), True)
+              for n in names]
+    return (spark.read.option("header", "true").option("sep", sep).option("escape", '"')
+            .schema(T.StructType(fields)).csv(path))
+
+
+def scan_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, content`` for every file below ``path`` (whole text per file), ready for
+    ``pyroframe.sources.reports.parse_reports``; files are read in parallel."""
+    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+
+
+def build_original(spark: SparkSession, tsv_path: str, out_path: str) -> DataFrame:
+    """Tab-separated files with a header -> a typed Parquet dataset (types inferred)."""
+    sink_dataset(scan_delimited(spark, tsv_path, sep="\t"), out_path)
+    return spark.read.parquet(out_path)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pyroframe.session import fresh_dir
 from pyroframe.sources.deliveries import parse_records, validation_report
-from pyroframe.sources.files import scan_csv_export, sink_csv
+from pyroframe.sources.files import scan_csv_export, scan_csv_typed, scan_report_files, sink_csv
 from pyroframe.sources.reports import compare_models, normalized_reports, parse_reports
 from pyroframe.sources.tables import VersionedTable, upsert_latest
 from pyroframe.streaming.deliveries import (
@@ -141,3 +141,22 @@ def test_quoted_fields_survive_in_dataframe(spark):
     path = fresh_dir(spark, "csv-empty")
     sink_csv(df, path)
     assert scan_csv_export(spark, path, df.schema).first()["s"] == ""
+
+
+def test_typed_read_binds_by_header_and_report_files(spark):
+    # Made-up delimited file whose columns are in a different order from the manifest.
+    folder = fresh_dir(spark, "typed-csv")
+    local = folder.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    with open(os.path.join(local, "part.csv"), "w") as handle:
+        handle.write("b,a,extra\n2.5,1,x\n,3,y\n")
+    df = scan_csv_typed(spark, folder, {"a": "int64", "b": "float32", "zzz": "float64"})
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("b", "float"), ("a", "bigint"), ("extra", "string")]
+    assert sorted((r["a"], r["b"]) for r in df.collect()) == [(1, 2.5), (3, None)]
+    reports = fresh_dir(spark, "reports").replace("file:", "")
+    os.makedirs(os.path.join(reports, "run1"), exist_ok=True)
+    with open(os.path.join(reports, "run1", "lr.txt"), "w") as handle:
+        handle.write("MSE: 1,000.00\nExecution time: 2.00 seconds\n")
+    parsed = parse_reports(scan_report_files(spark, reports)).collect()
+    assert {(r["model"], r["metric"], r["value"]) for r in parsed} == {("lr", "MSE", 1000.0), ("lr", "Execution time", 2.0)}
