@@ -55,7 +55,9 @@ def prepare(processed: DataFrame, key: str = "obs_id", target: str = "frp", test
         train = scaler.transform(train, keep=(key, target))
         test = scaler.transform(test, keep=(key, target))
     train, test = R.persisted(train), R.persisted(test)
-    return Prepared(train, test, features, target, key, train.count(), test.count())
+    prepared = Prepared(train, test, features, target, key, train.count(), test.count())
+    split.unpersist()
+    return prepared
 
 
 def score_report(prep: Prepared, scored: DataFrame) -> DataFrame:
