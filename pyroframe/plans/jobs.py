@@ -8,6 +8,8 @@ replaces the previous version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -608,7 +610,9 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     target = observations(spark, data_dir)
     records, quarantine = D.parse_records(_lines(spark, data_dir), target.schema)
     sink_dataset(quarantine, output_path(spark, "datasets", "merge_quarantine"))
-    table = VersionedTable(output_path(spark, "tables", "observations"), spark)
+    # One versioned table per input folder, so merges of different inputs never mix.
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = VersionedTable(output_path(spark, "tables", f"observations-{digest}"), spark)
     base = table.read() if table.latest() else target
     merged = upsert_latest(base, records, "obs_id", ["received_at", "file_name", "line_no"])
     version = table.commit(merged)

@@ -172,3 +172,12 @@ def test_smallest_keys_with_hash_ties(spark):
     h, k = smallest_keys_cutoff(df, "h", "k", 40)
     kept = df.where((F.col("h") < h) | ((F.col("h") == h) & (F.col("k") <= k))).count()
     assert kept == 40
+
+
+def test_rank_selection_with_infinities(spark):
+    from pyroframe.operators.quantiles import select_ranks
+    values = [float("-inf")] * 3 + [float(v) for v in range(100)] + [float("inf")] * 2
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+    ranks = [0, 2, 3, 50, 102, 103, 104]
+    got = select_ranks(df, ["x"], {"x": ranks}, bins=64)["x"]
+    assert [got[k] for k in ranks] == [sorted(values)[k] for k in ranks]
