@@ -47,7 +47,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint: boo
         e = small.union(small.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
         e = e.checkpoint(eager=True) if checkpoint else e.cache()
         down = e.where(F.col("v") < F.col("u"))
-        if down.select(F.col("v").alias("x")).intersect(down.select(F.col("u").alias("x"))).limit(1).count() == 0:
+        # Converged when the edges form stars: no node is both a parent and a child, and
+        # every child has exactly one parent (its component's smallest node).
+        chained = down.select(F.col("v").alias("x")).intersect(down.select(F.col("u").alias("x")))
+        forked = down.groupBy("u").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+        if chained.limit(1).count() == 0 and forked.limit(1).count() == 0:
             parents = down.groupBy("u").agg(F.min("v").alias("label"))
             nodes = e.select(F.col("u").alias("node")).distinct()
             return (nodes.join(parents.withColumnRenamed("u", "node"), "node", "left")

@@ -154,3 +154,16 @@ def test_mlp_gradient_matches_finite_differences():
         up = gradients(unflatten(vec + step, sizes), x, y)[0]
         down = gradients(unflatten(vec - step, sizes), x, y)[0]
         assert (up - down) / 2e-6 == pytest.approx(g[i], rel=1e-4, abs=1e-7)
+
+
+def test_connected_components_on_chains_and_forks(spark):
+    from pyroframe.operators.dbscan import connected_components
+    # A long chain, a star whose leaves link two hubs, and an isolated pair.
+    edges = [(i, i + 1) for i in range(100, 160)]
+    edges += [(5, 50), (7, 50), (9, 50), (5, 60), (7, 61), (61, 9)]
+    edges += [(1000, 1001)]
+    df = spark.createDataFrame(edges, "u bigint, v bigint").repartition(3)
+    labels = {r["node"]: r["label"] for r in connected_components(df).collect()}
+    assert all(labels[i] == 100 for i in range(100, 161))
+    assert all(labels[n] == 5 for n in (5, 7, 9, 50, 60, 61))
+    assert labels[1000] == labels[1001] == 1000
