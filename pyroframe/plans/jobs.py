@@ -635,3 +635,11 @@ def export_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "reports", "normalized_model_reports")
     write_reports(lines, path)
     return lines
+
+
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that cannot become records, with file, line number, arrival time,
+    reason (``field_count`` or ``unparsable:<column>``) and the line text, for correction."""
+    schema = observations(spark, data_dir).schema
+    _, quarantine = D.parse_records(_lines(spark, data_dir), schema)
+    return quarantine

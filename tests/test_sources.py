@@ -160,3 +160,13 @@ def test_typed_read_binds_by_header_and_report_files(spark):
         handle.write("MSE: 1,000.00\nExecution time: 2.00 seconds\n")
     parsed = parse_reports(scan_report_files(spark, reports)).collect()
     assert {(r["model"], r["metric"], r["value"]) for r in parsed} == {("lr", "MSE", 1000.0), ("lr", "Execution time", 2.0)}
+
+
+def test_quarantine_and_records_cover_data_lines(spark, sf001):
+    from pyroframe.plans import jobs
+    report = jobs.delivery_validation_report(spark, sf001).collect()
+    data_and_bad = sum(r["data_lines"] + r["bad_lines"] for r in report)
+    records = jobs.ingest_original(spark, sf001).count()
+    quarantined = jobs.delivery_quarantine(spark, sf001)
+    assert records + quarantined.count() == data_and_bad
+    assert quarantined.where("reason NOT LIKE 'field_count' AND reason NOT LIKE 'unparsable:%'").count() == 0
