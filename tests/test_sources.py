@@ -170,3 +170,12 @@ def test_quarantine_and_records_cover_data_lines(spark, sf001):
     quarantined = jobs.delivery_quarantine(spark, sf001)
     assert records + quarantined.count() == data_and_bad
     assert quarantined.where("reason NOT LIKE 'field_count' AND reason NOT LIKE 'unparsable:%'").count() == 0
+
+
+def test_merge_deliveries_twice_changes_nothing(spark, sf0001):
+    from pyroframe.plans import jobs
+    first = sorted(tuple(r) for r in jobs.merge_deliveries(spark, sf0001).collect())
+    second = sorted(tuple(r) for r in jobs.merge_deliveries(spark, sf0001).collect())
+    raw = spark.read.parquet(f"{sf0001}/fire_obs.parquet").count()
+    assert first == second and len(first) >= raw
+    assert len({r[0] for r in first}) == len(first)
