@@ -167,3 +167,17 @@ def test_connected_components_on_chains_and_forks(spark):
     assert all(labels[i] == 100 for i in range(100, 161))
     assert all(labels[n] == 5 for n in (5, 7, 9, 50, 60, 61))
     assert labels[1000] == labels[1001] == 1000
+
+
+def test_kmeans_job_gives_a_stable_partition(spark, sf001):
+    from pyroframe.plans import jobs
+    scaled, cols = jobs._kmeans_inputs(spark, sf001)
+    labels = {r["obs_id"]: r["cluster"] for r in jobs.kmeans_clusters(spark, sf001).collect()}
+    rows = scaled.collect()
+    x = np.array([[r[c] for c in cols] for r in rows])
+    lab = np.array([labels[r["obs_id"]] for r in rows])
+    assert set(lab) == {0, 1, 2}
+    means = np.array([x[lab == c].mean(0) for c in range(3)])
+    assert means[0, 0] <= means[1, 0] <= means[2, 0]
+    d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+    assert (d[np.arange(len(x)), lab] <= d.min(axis=1) + 1e-9).all()
