@@ -181,3 +181,18 @@ def test_kmeans_job_gives_a_stable_partition(spark, sf001):
     assert means[0, 0] <= means[1, 0] <= means[2, 0]
     d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
     assert (d[np.arange(len(x)), lab] <= d.min(axis=1) + 1e-9).all()
+
+
+def test_pca_sweep_matches_numpy_on_cleaned_rows(spark, sf001):
+    from pyroframe.plans import jobs
+    data = jobs.processed_exact(spark, sf001).data
+    feats = [c for c in data.columns if c not in ("obs_id", "Polygon_ID", "frp")]
+    rows = data.select("obs_id", *feats).orderBy("obs_id").collect()
+    x = np.array([[float(r[c]) for c in feats] for r in rows])
+    w, v = np.linalg.eigh(np.cov(x.T))
+    v = v[:, ::-1][:, :2]
+    v = v * np.where(v[np.argmax(np.abs(v), axis=0), [0, 1]] < 0, -1, 1)
+    want = x @ v
+    got = np.array([[r["pca_0"], r["pca_1"]] for r in jobs.pca_sweep(spark, sf001).orderBy("obs_id").collect()])
+    scale = np.abs(want).max(axis=0)
+    assert np.allclose(got / scale, want / scale, atol=1e-7)
