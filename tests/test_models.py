@@ -196,3 +196,15 @@ def test_pca_sweep_matches_numpy_on_cleaned_rows(spark, sf001):
     got = np.array([[r["pca_0"], r["pca_1"]] for r in jobs.pca_sweep(spark, sf001).orderBy("obs_id").collect()])
     scale = np.abs(want).max(axis=0)
     assert np.allclose(got / scale, want / scale, atol=1e-7)
+
+
+def test_linear_predictions_match_lstsq_on_cleaned_rows(spark, sf001):
+    from pyroframe.plans import jobs
+    prep = jobs._prepared(spark, sf001)
+    train = prep.train.orderBy("obs_id").collect()
+    test = prep.test.orderBy("obs_id").collect()
+    xt = np.array([[1.0] + [r[c] for c in prep.features] for r in train])
+    beta, *_ = np.linalg.lstsq(xt, np.array([r["frp"] for r in train]), rcond=None)
+    want = np.array([[1.0] + [r[c] for c in prep.features] for r in test]) @ beta
+    got = [r["prediction"] for r in jobs.linear_predictions(spark, sf001).orderBy("obs_id").collect()]
+    assert np.allclose(got, want, rtol=1e-6, atol=1e-6)
