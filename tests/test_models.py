@@ -208,3 +208,14 @@ def test_linear_predictions_match_lstsq_on_cleaned_rows(spark, sf001):
     want = np.array([[1.0] + [r[c] for c in prep.features] for r in test]) @ beta
     got = [r["prediction"] for r in jobs.linear_predictions(spark, sf001).orderBy("obs_id").collect()]
     assert np.allclose(got, want, rtol=1e-6, atol=1e-6)
+
+
+def test_tree_metrics_obey_their_laws(spark, sf001):
+    from pyroframe.plans import jobs
+    m = jobs.decision_tree_eval(spark, sf001).first()
+    prep = jobs._prepared(spark, sf001)
+    y = np.array([r["frp"] for r in prep.test.collect()])
+    assert m["test_rows"] == len(y) and m["train_rows"] == prep.train_rows
+    assert m["mae"] <= m["rmse"] + 1e-12
+    assert m["rmse"] == pytest.approx(np.sqrt(m["mse"]))
+    assert m["r2"] == pytest.approx(1 - m["mse"] / y.var())
