@@ -219,3 +219,16 @@ def test_tree_metrics_obey_their_laws(spark, sf001):
     assert m["mae"] <= m["rmse"] + 1e-12
     assert m["rmse"] == pytest.approx(np.sqrt(m["mse"]))
     assert m["r2"] == pytest.approx(1 - m["mse"] / y.var())
+
+
+def test_hash_split_forest_metrics_obey_their_laws(spark, sf001):
+    from pyroframe.functions.columns import key_hash
+    from pyspark.sql import functions as F
+    from pyroframe.plans import jobs
+    m = jobs.forest_hash_split_eval(spark, sf001).first()
+    data = jobs.processed_exact(spark, sf001).data
+    test = data.where(key_hash(F.col("obs_id")) < 0.1).select(F.col("frp").cast("double")).collect()
+    y = np.array([r[0] for r in test])
+    assert m["test_rows"] == len(y) and m["train_rows"] + m["test_rows"] == data.count()
+    assert m["rmse"] == pytest.approx(np.sqrt(m["mse"]))
+    assert m["r2"] == pytest.approx(1 - m["mse"] / y.var())
