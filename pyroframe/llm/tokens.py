@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pyroframe.llm.wordpieces import Words, text_blocks, word_pieces
+from pyroframe.llm.wordpieces import Words, spread, text_blocks, word_pieces
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,14 +20,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def encoded_blocks(batches: Iterable[pa.RecordBatch], tokenizer: str,
-                   known: Callable[[pa.Array], Words] | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+                   known: Callable[[pa.Array], Words] | None = None, end_id: int | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For blocks of (id, text) rows: the row ids, the flat token ids of their texts, and
-    where each text's begin (one entry more than rows)."""
+    where each text's begin (one entry more than rows). ``end_id`` is put behind each text."""
     pieces = word_pieces(tokenizer)
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for part in text_blocks(texts):
             ids, starts = pieces.encode(texts[part], known)
+            if end_id is not None:
+                shifted = starts + np.arange(len(starts))
+                ended = np.full(len(ids) + len(starts) - 1, end_id, np.int32)
+                ended[spread(shifted[:-1], np.diff(starts))] = ids
+                ids, starts = ended, shifted
             yield batch.column(0).slice(part.start, part.stop - part.start), ids, starts
 
 
