@@ -39,32 +39,40 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.append(_U(1), np.full((1 << bits) - 1, b, _U)), dtype=_U) for b in (base, pow(base, -1, 1 << 64)))
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and where each text's begin (one entry more)."""
-    raw = [(t or "").encode() for t in texts]
-    heads = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
-    data = np.frombuffer(b" ".join([*raw, b""]) if raw else b"", np.uint8)
-    values, parts = _byte_values()
-    inside = np.concatenate([[False], ~parts[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    begins, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(20, len(data).bit_length()))
-    sums = np.concatenate([np.zeros(1, _U), np.cumsum(values[data] * up[:len(data)], dtype=_U)])
-    hashes = mixed((sums[ends] - sums[begins]) * down[begins] + _ODD[1])
-    return hashes, np.searchsorted(begins, heads)
+class Words:
+    """The words of several texts: their hashes, the bytes where each begins and ends in
+    ``data``, and where each text's words begin (one entry more than texts)."""
+
+    def __init__(self, texts: list[str | None]):
+        raw = [(t or "").encode() for t in texts]
+        self.heads = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
+        self.data = np.frombuffer(b" ".join([*raw, b""]) if raw else b"", np.uint8)
+        values, parts = _byte_values()
+        inside = np.concatenate([[False], ~parts[self.data], [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.begins, self.ends = edges[::2], edges[1::2]
+        self.hashes = mixed(runs(values[self.data], self.begins, self.ends) + _ODD[1])
+        self.starts = np.searchsorted(self.begins, self.heads)
+
+
+def runs(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values from each begin to each end, wherever the run lies."""
+    up, down = _powers(max(20, len(values).bit_length()))
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(values * up[:len(values)], dtype=_U)])
+    return (sums[ends] - sums[begins]) * down[begins]
 
 
 def shingle_sets(texts: list[str | None], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles of ``size`` words, as sorted 64-bit hashes, and where
     each text's begin (one entry more). A text of fewer words has its whole sequence as the
     only shingle; a text without words has none."""
-    words, starts = word_hashes(texts)
-    counts = np.diff(starts)
-    runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-    ends = np.concatenate([[0], np.cumsum(runs)])
-    first = np.repeat(starts[:-1] - ends[:-1], runs) + np.arange(ends[-1])
-    left = np.repeat(starts[1:], runs) - first  # words from the shingle's first on, in its text
-    padded = np.append(words, np.zeros(size, _U))
+    words = Words(texts)
+    counts = np.diff(words.starts)
+    number = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    ends = np.concatenate([[0], np.cumsum(number)])
+    first = np.repeat(words.starts[:-1] - ends[:-1], number) + np.arange(ends[-1])
+    left = np.repeat(words.starts[1:], number) - first  # words from the shingle's first on, in its text
+    padded = np.append(words.hashes, np.zeros(size, _U))
     total = np.full(len(first), _ODD[2])
     for k in range(size):
         factor = mixed(np.array([k + 1], _U))[0] | _U(1)
@@ -74,6 +82,6 @@ def shingle_sets(texts: list[str | None], size: int = SHINGLE_WORDS) -> tuple[np
         total[a:b].sort()
     fresh = np.ones(len(total), bool)
     fresh[1:] = total[1:] != total[:-1]
-    fresh[ends[:-1][runs > 0]] = True
+    fresh[ends[:-1][number > 0]] = True
     kept = np.concatenate([[0], np.cumsum(fresh)])
     return total[fresh], kept[ends]
