@@ -23,6 +23,7 @@ from pyroframe.session import fresh_dir
 
 LONGEST = 16
 STRIDE = 256
+BLOCK_TOKENS = 2_000_000  # coded or decoded at once, to bound memory
 END_ID = 2
 
 
@@ -112,6 +113,15 @@ def _numbers(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), (offsets - offsets[0]).astype(np.int64) // np.dtype(kind).itemsize
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with about ``BLOCK_TOKENS`` tokens each."""
+    for batch in batches:
+        block = np.cumsum(batch.column("n_tokens").to_numpy()) // BLOCK_TOKENS
+        cuts = [0, *(1 + np.flatnonzero(np.diff(block))), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID,
                  id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text, put ``end_id`` behind it, and write all ids to a new token file.
@@ -143,7 +153,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
-        for batch in batches:
+        for batch in _blocks(batches):
             ids, starts = _numbers(batch.column(2), "<u4")
             data, begins, offsets = code.write(ids, starts)
             marks = -(-np.diff(starts) // STRIDE)
@@ -170,7 +180,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
-        for batch in batches:
+        for batch in _blocks(batches):
             data, begins = _numbers(batch.column(4), "u1")
             tokens, marked = batch.column(2).to_numpy(), batch.column(3)
             marks = marked.value_lengths().to_numpy().astype(np.int64)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 LONG_WORD = 64
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _NO_PAIR = np.int32(2**31 - 1)
 
