@@ -41,13 +41,15 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """The words of several texts: their hashes, the bytes where each begins and ends in
-    ``data``, and where each text's words begin (one entry more than texts)."""
+    ``data``, and where each text's words begin (one entry more than texts). ``parts`` says
+    for each byte whether it parts words, if not only white space does."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], parts: np.ndarray | None = None):
         raw = [(t or "").encode() for t in texts]
         self.heads = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
         self.data = np.frombuffer(b" ".join([*raw, b""]) if raw else b"", np.uint8)
-        values, parts = _byte_values()
+        values, spaces = _byte_values()
+        parts = spaces if parts is None else parts
         inside = np.concatenate([[False], ~parts[self.data], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.begins, self.ends = edges[::2], edges[1::2]
