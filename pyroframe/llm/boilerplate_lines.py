@@ -54,7 +54,7 @@ def without_widespread_lines(docs: DataFrame, least_sites: int = LEAST_SITES, id
     without a site lose such lines too but count for none. Equal rows count as one document,
     and missing texts stay missing.
     """
-    lines = site_lines(docs, id_column, text_column, site_column)
+    lines = kept(site_lines(docs, id_column, text_column, site_column), "site-lines")
     found = kept(widespread_lines(lines, least_sites), "widespread-lines")
     marks = (lines.join(found, "line").where(~F.col("place").eqNullSafe(F.col("first")))
              .groupBy(F.col("place.id").alias("of_id"), F.col("place.version").alias("of_version"))
