@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 def with_slice(df: DataFrame, column: str, points: list[float], name: str = "slice") -> DataFrame:
     """The rows with the number of the range of ``column`` that they fall into: all rows of
     a smaller number come first. A missing value is in the last range."""
+    if not points:
+        return df.withColumn(name, F.lit(0))
     number = name + "_of"
     marked = df.withColumn(number, F.col(column).cast("double"))
     splits = [-float("inf"), *points, float("inf")]

@@ -192,7 +192,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             ids = code.read(data, bits, counts).astype("<u4")
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], _binary(ids, np.concatenate([[0], np.cumsum(tokens)]) * 4)], ["doc_id", "start", "n_tokens", "token_ids"])
 
-    blocks = spark.read.parquet(f"{path}/documents").select("doc_id", "start", "n_tokens", "bit_offsets", "bits")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, bit_offsets array<bigint>, bits binary"
+    blocks = spark.read.schema(schema).parquet(f"{path}/documents").select("doc_id", "start", "n_tokens", "bit_offsets", "bits")
     return blocks.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
 

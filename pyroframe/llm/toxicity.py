@@ -142,7 +142,11 @@ def passage_ratios(texts: list[str | None], ratios: dict[str, np.ndarray]) -> np
 
 
 def regression(features: np.ndarray, toxic: np.ndarray, steps: int = 30, penalty: float = 1.0) -> np.ndarray:
-    """The weights of a logistic regression, the constant first, by Newton's method."""
+    """The weights of a logistic regression, the constant first, by Newton's method. Labels
+    of one kind, or none, give every input their share (0.25 without any)."""
+    if not 0 < toxic.sum() < len(toxic):
+        share = (toxic.sum() + 0.5) / (len(toxic) + 2)
+        return np.array([np.log(share / (1 - share)), *np.zeros(features.shape[1])])
     inputs = np.column_stack([np.ones(len(features)), features])
     weights, shrink = np.zeros(inputs.shape[1]), penalty * np.eye(inputs.shape[1])
     shrink[0, 0] = 1e-6
@@ -159,7 +163,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
 
     ``labels`` has ids with ``toxic`` 1 or 0, others are not used. Two thirds of them, by
     hash, teach the language models, the others the regression. Missing texts are scored as
-    empty. Without labels of both kinds every score is the share of toxic labels.
+    empty. Without labels of both kinds every row has about the share of toxic labels.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
