@@ -9,6 +9,9 @@ the sums well conditioned for large offsets such as temperatures in kelvin.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from pyroframe.functions.columns import present_double_sql
 from pyroframe.operators.melt import moments
 
 LISTWISE_SCHEMA = "i int, j int, n long, sxy double"
-PAIRWISE_SCHEMA = "i int, j int, n long, sx double, sy double, sxx double, syy double, sxy double"
+MERGE_TASKS = 16
 
 
 def _numeric_block(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -56,46 +59,80 @@ def listwise_cross_products(df: DataFrame, cols: list[str], shift: list[float])
     return n, s
 
 
-def pairwise_cross_products(df: DataFrame, cols: list[str], shift: list[float]) -> dict[str, np.ndarray]:
-    """Per ordered pair (i, j), sums over rows where both columns are present:
-    n, sum x_i, sum x_j, sum x_i^2, sum x_j^2, sum x_i x_j (values shifted)."""
-    p = len(cols)
-    block = _numeric_block(df, cols)
-    shift_arr = np.asarray(shift, dtype=float)
-    ii, jj = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-    ii, jj = ii.ravel(), jj.ravel()
-
-    def partial(batches):
-        n = np.zeros((p, p))
-        zm = np.zeros((p, p))
-        z2m = np.zeros((p, p))
-        zz = np.zeros((p, p))
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
+def summarized(block: DataFrame, summarize: Callable[[np.ndarray], np.ndarray],
+               merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """One array that sums up all rows of a numeric block (None without rows).
+
+    ``summarize`` turns a matrix of rows into an array, ``merge`` two such arrays into one.
+    Partitions are merged on the executors into ``MERGE_TASKS`` arrays, the driver merges those.
+    """
+
+    def folded(arrays: Iterable[np.ndarray]) -> Iterator[pd.DataFrame]:
+        total = None
+        for array in arrays:
+            total = array if total is None else merge(total, array)
+        if total is not None:
+            yield pd.DataFrame({"shape": [list(total.shape)], "numbers": [total.ravel()]})
+
+    def restored(batches: Iterable[pd.DataFrame]) -> Iterator[np.ndarray]:
+        return (np.asarray(numbers, dtype=float).reshape(tuple(shape)) for pdf in batches
+                for shape, numbers in zip(pdf["shape"], pdf["numbers"]))
+
+    schema = "shape array<int>, numbers array<double>"
+    parts = block.mapInPandas(lambda batches: folded(summarize(pdf.to_numpy(dtype=float)) for pdf in batches if len(pdf)), schema)
+    rows = parts.repartition(MERGE_TASKS).mapInPandas(lambda batches: folded(restored(batches)), schema).toPandas()
+    return reduce(merge, restored([rows])) if len(rows) else None
+
+
+def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
+    """Per ordered pair (i, j), over the rows where both are present: ``n``, and of column i
+    the ``mean``, the smallest and largest value and the sum of squares around the mean
+    (``square``); ``product`` is the sum of products around both means. Parts are centred on
+    their own means before they merge, so large offsets cost no precision."""
+
+    def summarize(x: np.ndarray) -> np.ndarray:
+        p = x.shape[1]
+        present = ~np.isnan(x)
+        out = np.zeros((6, p, p))
+        patterns, which = np.unique(present, axis=1, return_inverse=True)
+        for k in range(patterns.shape[1]):  # columns present on the same rows go together
+            group, rows = np.flatnonzero(which.ravel() == k), patterns[:, k]
+            if not rows.any():
                 continue
-            seen = True
-            x = pdf.to_numpy(dtype=float) - shift_arr
-            m = (~np.isnan(x)).astype(float)
-            z = np.where(m > 0, x, 0.0)
-            n += m.T @ m
-            zm += z.T @ m
-            z2m += (z * z).T @ m
-            zz += z.T @ z
-        if seen:
-            yield pd.DataFrame({
-                "i": ii.astype("int32"), "j": jj.astype("int32"),
-                "n": n[ii, jj].round().astype("int64"),
-                "sx": zm[ii, jj], "sy": zm[jj, ii], "sxx": z2m[ii, jj], "syy": z2m[jj, ii],
-                "sxy": zz[ii, jj]})
-
-    sums = (block.mapInPandas(partial, PAIRWISE_SCHEMA).groupBy("i", "j")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]).collect())
-    out = {k: np.zeros((p, p)) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
-    for r in sums:
-        for k in out:
-            out[k][r["i"], r["j"]] = r[k]
-    return out
+            here, there = present[rows], x[rows]
+            n = here.sum(0)
+            mean = np.where(here, there, 0.0).sum(0) / np.maximum(n, 1)
+            centred = np.where(here, there - mean, 0.0)
+            out[0][:, group], out[1][:, group] = n[:, None], mean[:, None]
+            out[2][:, group] = (centred ** 2).sum(0)[:, None]
+            out[3][:, group] = centred.T @ (there[:, group] - mean[group])
+            out[4][:, group] = np.where(here, there, np.inf).min(0)[:, None]
+            out[5][:, group] = np.where(here, there, -np.inf).max(0)[:, None]
+        absent = out[0] == 0
+        out[4][absent], out[5][absent] = np.inf, -np.inf
+        return out
+
+    def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        n = a[0] + b[0]
+        share = b[0] / np.maximum(n, 1)
+        apart = b[1] - a[1]
+        both = a[0] * share
+        return np.stack([n, a[1] + apart * share, a[2] + b[2] + apart ** 2 * both, a[3] + b[3] + apart * apart.T * both,
+                         np.minimum(a[4], b[4]), np.maximum(a[5], b[5])])
+
+    total = summarized(_numeric_block(df, cols), summarize, merge)
+    if total is None:
+        total = np.zeros((6, len(cols), len(cols)))
+    return dict(zip(("n", "mean", "square", "product", "low", "high"), total))
+
+
+def triangular_factor(df: DataFrame, cols: list[str], shift: list[float]) -> np.ndarray | None:
+    """The triangular factor of the matrix of a column of ones and the shifted columns, over
+    the rows where all are present: as good as the rows themselves for least squares."""
+    moved = np.asarray(shift, dtype=float)
+    factor = lambda x: np.linalg.qr(x, mode="r")
+    return summarized(_numeric_block(df, cols).dropna(how="any"), lambda x: factor(np.column_stack([np.ones(len(x)), x - moved])),
+                      lambda a, b: factor(np.vstack([a, b])))
 
 
 def column_means(df: DataFrame, cols: list[str], complete_only: bool = False) -> tuple[list, list, list, int]:

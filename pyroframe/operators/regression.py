@@ -1,11 +1,12 @@
 """Regression models of a numeric target and their evaluation.
 
-* Least squares: the normal equations are accumulated with a distributed Gram pass
-  and solved on the driver (p x p) with an eigen-decomposition that drops null
-  directions, giving the minimum-norm coefficients when features are collinear (two
-  identical day columns, four season flags that sum to one). Prediction is one SQL
-  expression, so scoring stays in generated code.
-* Trees, forests and boosted trees: MLlib's distributed learners.
+* Least squares: the executors reduce their rows to triangular factors (QR), which keep
+  the precision of the rows; the driver solves the last one (p x p). Where coefficients
+  are not unique (two identical day columns, four season flags that sum to one) they are
+  the ones of minimum norm. Prediction is one SQL expression, so scoring stays in
+  generated code.
+* Trees and forests: MLlib's distributed learners. Boosting fits MLlib trees to what the
+  trees before leave, from the mean on, and every tree carries the learning rate.
 * Metrics: MSE, RMSE, MAE, MAPE and R^2 from one aggregate over the scored rows.
 """
 
@@ -17,15 +18,15 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyroframe.functions.columns import double_sql, ident
-from pyroframe.operators.gram import column_means, listwise_cross_products, shift_of
+from pyroframe.operators.gram import column_means, shift_of, triangular_factor
 
 MAX_TREE_DEPTH = 30
-NULL_DIRECTION = 1e-10
 # Deep trees: keep each row's node id cached between levels instead of re-walking the
 # trees, and let one pass over the data grow more nodes.
 TREE_SETTINGS = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
@@ -60,14 +61,11 @@ def fit_linear(train: DataFrame, features: list[str], target: str) -> LinearMode
     means, _, _, n = column_means(train, cols, complete_only=True)
     if n == 0:
         raise ValueError("no complete training rows")
-    _, s = listwise_cross_products(train, cols, shift_of(means))
-    p = len(features)
-    sxx, sxy = s[:p, :p], s[:p, p]
-    w, v = np.linalg.eigh(sxx)
-    keep = w > NULL_DIRECTION * max(w.max(), 0.0) if w.size else w
-    beta = v[:, keep] @ ((v[:, keep].T @ sxy) / w[keep]) if np.any(keep) else np.zeros(p)
-    shift = np.asarray(shift_of(means))
-    intercept = float(shift[p] - beta @ shift[:p])
+    p, shift = len(features), np.asarray(shift_of(means))
+    r = triangular_factor(train, cols, shift.tolist())
+    centre = r[0, 1:] / r[0, 0]  # the means of the shifted columns
+    beta = np.linalg.lstsq(r[1:, 1:p + 1], r[1:, p + 1], rcond=None)[0] if p and len(r) > 1 else np.zeros(p)
+    intercept = float(shift[p] + centre[p] - beta @ (shift[:p] + centre[:p]))
     return LinearModel(tuple(features), intercept, tuple(float(b) for b in beta))
 
 
@@ -91,11 +89,48 @@ def fit_forest(train: DataFrame, features, target, trees=10, max_depth=30, seed=
                                  bootstrap=True, maxBins=max_bins, seed=seed, **TREE_SETTINGS).fit(train)
 
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The target's mean plus ``step`` times the sum of the trees' predictions."""
+
+    start: float
+    step: float
+    trees: tuple
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        names = [f"_tree{k}" for k in range(len(self.trees))]
+        out = df
+        for name, tree in zip(names, self.trees):
+            out = tree.setPredictionCol(name).transform(out)
+        total = sum((F.col(name) for name in names), F.lit(0.0))
+        return out.withColumn("prediction", F.lit(self.start) + F.lit(self.step) * total).drop(*names)
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """The trees' mean importances, of sum 1 if any tree has a split."""
+        total = sum(tree.featureImportances.toArray() for tree in self.trees)
+        return Vectors.dense(total / total.sum() if total.sum() else total)
+
+
 def fit_boosted(train: DataFrame, features, target, rounds=10, max_depth=30, subsample=0.5,
-                step=0.3, seed=42, max_bins=32):
-    return GBTRegressor(featuresCol="features", labelCol=target, maxIter=rounds,
-                        maxDepth=check_depth(max_depth), stepSize=step, subsamplingRate=subsample,
-                        lossType="squared", maxBins=max_bins, seed=seed, **TREE_SETTINGS).fit(train)
+                step=0.3, seed=42, max_bins=32) -> BoostedTrees:
+    start = float(train.agg(F.avg(ident(target))).first()[0])
+    left = persisted(train.select("features", (F.col(ident(target)) - start).alias("_left")))
+    trees = []
+    for k in range(rounds):
+        rows = left.sample(subsample, seed + k) if subsample < 1 else left
+        if rows.isEmpty():
+            rows = left
+        tree = fit_tree(rows, features, "_left", max_depth, seed + k, max_bins)
+        trees.append(tree)
+        if k + 1 < rounds:
+            after = tree.setPredictionCol("_tree").transform(left).select("features", (F.col("_left") - step * F.col("_tree")).alias("_left"))
+            after = after.checkpoint() if k % 10 == 9 else persisted(after)  # keeps plans short
+            after.count()
+            left.unpersist()
+            left = after
+    left.unpersist()
+    return BoostedTrees(start, step, tuple(trees))
 
 
 def fit_gbt_pipeline(train: DataFrame, features: list[str], target: str, rounds=100, max_depth=30,
