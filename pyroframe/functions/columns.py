@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits with an optional point (or a leading point),
 # optional exponent.
-DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                  T.FloatType, T.DoubleType, T.DecimalType)
@@ -43,10 +43,6 @@ def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name not in skip]
 
 
-def double_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
-
-
 def ident(name: str) -> str:
     """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
@@ -135,7 +131,7 @@ def list_cell_problem(name: str) -> Column:
 
 def parse_iso_date_sql(name: str) -> str:
     c = f"CAST({ident(name)} AS STRING)"
-    return (f"CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+    return (f"CASE WHEN {c} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' "
             f"THEN try_to_date({c}, 'yyyy-MM-dd') END")
 
 
@@ -162,15 +158,6 @@ def calendar_columns(date_sql: str, prefix: str = "acq") -> dict[str, Column]:
     return cols
 
 
-def season_name(month: Column) -> Column:
-    """Season name of a month number (NULL for NULL)."""
-    expr = None
-    for season, months in SEASON_MONTHS.items():
-        expr = (F.when(month.isin(*months), F.lit(season)) if expr is None
-                else expr.when(month.isin(*months), F.lit(season)))
-    return expr
-
-
 def key_hash(key: Column, seed: int = 42) -> Column:
     """Portable hash of a key in [0, 1): the first 8 hex digits of
     ``md5('<seed>:' || key)`` read as an unsigned 32-bit integer, over 2^32."""

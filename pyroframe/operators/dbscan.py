@@ -1,7 +1,7 @@
 """Density clustering (DBSCAN) of two-dimensional points, fully on Spark.
 
 Semantics: points are neighbours when their squared Euclidean distance, computed in
-doubles, is at most eps^2; a point is core when it has at least ``min_samples``
+doubles, is at most the double nearest to eps^2; a point is core when it has at least ``min_samples``
 neighbours counting itself and points at equal coordinates; clusters are connected
 groups of core points, labelled by their smallest core key; a non-core point next to
 a core point takes the smallest such label; everything else is noise (-1).
@@ -22,6 +22,7 @@ Plan:
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def dbscan(df: DataFrame, key: str, coords=("pca_0", "pca_1"), eps: float = 0.8,
            min_samples: int = 5, max_rounds: int = 64) -> DataFrame:
     """``key, cluster`` for every row of ``df`` (cluster -1 is noise)."""
     xname, yname = coords
-    eps2 = float(eps) * float(eps)
+    eps2 = float(Decimal(str(eps)) ** 2)  # 0.8 squared in doubles is above 0.64
     side = float(eps) / math.sqrt(2.0) * (1.0 - 1e-9)
     pts = df.select(F.col(ident(key)).alias("_key"), F.col(ident(xname)).cast("double").alias("x"),
                     F.col(ident(yname)).cast("double").alias("y"))

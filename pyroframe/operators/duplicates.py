@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyroframe.functions.columns import ident
+from pyroframe.functions.columns import ident, is_floating
 
 
 def content_digest(df: DataFrame, cols) -> F.Column:
     """SHA-256 of a row's values in ``cols``; equal content gives equal digests.
 
     The JSON form keeps NULL apart from empty text and writes NaN literally, so NULL
-    matches NULL and NaN matches NaN while all other values compare exactly.
+    matches NULL and NaN matches NaN while all other values compare exactly. Adding zero
+    turns -0.0 into 0.0, which equals it.
     """
-    body = ", ".join(ident(c) for c in cols)
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    body = ", ".join(f"{ident(c)} + CAST(0 AS {kinds[c].simpleString()}) AS {ident(c)}" if is_floating(kinds[c]) else ident(c) for c in cols)
     return F.expr(f"sha2(to_json(struct({body}), map('ignoreNullFields', 'false')), 256)")
 
 

@@ -256,11 +256,16 @@ def build_complete_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_complete_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the complete rows as fully quoted CSV and return the rows read back."""
+    """Export the complete rows as fully quoted CSV, prove that they read back unchanged, and
+    return the rows read back."""
     complete, _ = build_complete(observations(spark, data_dir))
     path = output_path(spark, "exports", "complete_csv")
     sink_csv(complete, path)
-    return scan_csv_export(spark, path, complete.schema).select(*COMPLETE_COLUMNS)
+    back = scan_csv_export(spark, path, complete.schema)
+    digest = [F.count(F.lit(1)), F.sum(F.xxhash64(*[q(c) for c in complete.columns]).cast("decimal(38,0)"))]
+    if complete.agg(*digest).first() != back.agg(*digest).first():
+        raise ValueError(f"the export at {path} does not read back as the rows written")
+    return back.select(*COMPLETE_COLUMNS)
 
 
 # ---------------------------------------------------------------- correlation and selection
@@ -591,7 +596,7 @@ def typed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "column_types")
     order = [r["column_name"] for r in manifest.select("column_name").collect()]
     schema = D.manifest_schema(manifest, D.delivered_columns(lines, order))
-    records, _ = D.parse_records(lines, schema, lineage=("file_name", "line_no"))
+    records, _ = D.parse_records(lines, schema, lineage=("file_name", "line_no"), nan_for_any_number=False)
     path = output_path(spark, "datasets", "typed_deliveries")
     sink_dataset(records, path)
     listed = ["file_name", "line_no", "obs_id", "Polygon_ID", "area_km2", "lc_class", "is_protected", "CH_mean",
@@ -605,16 +610,15 @@ def delivery_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the valid delivered records into the observation table by key, latest
-    arrival winning, as one new table version."""
+    """Upsert the valid delivered records into the current observation table by key, latest
+    arrival winning, and commit the result as one new table version."""
     target = observations(spark, data_dir)
     records, quarantine = D.parse_records(_lines(spark, data_dir), target.schema)
     sink_dataset(quarantine, output_path(spark, "datasets", "merge_quarantine"))
     # One versioned table per input folder, so merges of different inputs never mix.
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     table = VersionedTable(output_path(spark, "tables", f"observations-{digest}"), spark)
-    base = table.read() if table.latest() else target
-    merged = upsert_latest(base, records, "obs_id", ["received_at", "file_name", "line_no"])
+    merged = upsert_latest(target, records, "obs_id", ["received_at", "file_name", "line_no"])
     version = table.commit(merged)
     return spark.read.parquet(version).select(
         "obs_id", "Polygon_ID", "acq_date", "acq_time", "frp", "Shape", "area_km2", "evi_std", "TEMP_ave")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pyroframe.functions.columns import q
+from pyroframe.functions.columns import ident, q
 
 # CSV settings shared by export and read-back: every field quoted, quotes doubled,
 # empty text written as "" and NULL as the token \N, so the two stay distinct.
@@ -49,9 +53,17 @@ def sink_report(df: DataFrame, path: str, order_by=(), header: bool = True) -> s
     return path
 
 
+def _with_text(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """The rows with text that matches the pattern changed."""
+    return df.select(*[F.when(q(name).rlike(pattern), change(q(name))).otherwise(q(name)).alias(name) if kind == "string" else q(name)
+                       for name, kind in df.dtypes])
+
+
 def sink_csv(df: DataFrame, path: str) -> str:
-    """Export a whole table as CSV with a header and every field quoted, in parallel."""
-    writer = df.write.mode("overwrite")
+    """Export a whole table as CSV with a header and every field quoted, in parallel.
+
+    Text that looks like the NULL token gets one more backslash in front."""
+    writer = _with_text(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c)).write.mode("overwrite")
     for k, v in CSV_EXPORT_OPTIONS.items():
         if k not in ("multiLine",):
             writer = writer.option(k, v)
@@ -65,7 +77,7 @@ def scan_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     for k, v in CSV_EXPORT_OPTIONS.items():
         if k != "quoteAll":
             reader = reader.option(k, v)
-    return reader.option("mode", "FAILFAST").csv(path)
+    return _with_text(reader.option("mode", "FAILFAST").csv(path), r"^\\{2,}N\z", lambda c: F.regexp_replace(c, r"^\\", ""))
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t", schema=None) -> DataFrame:
@@ -93,19 +105,24 @@ def scan_csv_typed(spark: SparkSession, path: str, manifest: dict[str, str], sep
     """Read delimited files with each column's type from ``manifest`` (column name ->
     ``int64``, ``float64``, ``float32`` or ``object``), matched by header name.
 
-    Spark binds a given schema by position, so the schema is ordered by the file's own
-    header (read from the first line only); names the manifest lacks are text, and
-    manifest names the file lacks are ignored.
+    Spark binds a given schema by position, so files are read together only if their
+    headers are equal, each group with a schema in its own order. Names the manifest lacks
+    are text, manifest names the files lack are ignored, and a column that only some files
+    have is NULL for the others.
     """
-    from pyspark.sql import types as T
-    header = spark.read.text(path).limit(1).first()
-    if header is None:
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    headers = (lines.where("at = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect())
+    parts = []
+    for header, files in headers:
+        names = [n.strip('"') for n in header.removesuffix("\r").split(sep)]
+        schema = ", ".join(f"{ident(n)} {PANDAS_TYPES.get(manifest.get(n, 'object'), 'string')}" for n in names)
+        parts.append(spark.read.option("header", "true").option("sep", sep).option("escape", '"').schema(schema).csv(files))
+    if not parts:
         return spark.createDataFrame([], T.StructType([]))
-    names = [n.strip('"') for n in header[0].rstrip("\r").split(sep)]
-    fields = [T.StructField(n, T._parse_datatype_string(PANDAS_TYPES.get(manifest.get(n, "object"), "string")), True)
-              for n in names]
-    return (spark.read.option("header", "true").option("sep", sep).option("escape", '"')
-            .schema(T.StructType(fields)).csv(path))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def scan_report_files(spark: SparkSession, path: str) -> DataFrame:

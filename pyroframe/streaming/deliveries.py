@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from pyroframe.functions.columns import ident, is_numeric, sql_type_name
 from pyroframe.operators.melt import per_column
-from pyroframe.session import join_small
 from pyroframe.sources.deliveries import file_fingerprints, parse_records, validation_report
+from pyroframe.sources.tables import earliest_by_key
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -128,18 +128,14 @@ def process_batch(state: DeliveryState, schema: T.StructType, expected_columns:
         return f"{state.part(name)}/batch={batch_id}"
 
     records, quarantine = parse_records(lines, schema)
-    first = F.struct("received_at", "file_name", "line_no")
-    cols = [c for c in records.columns if c != "obs_id"]
-    earliest = (records.groupBy("obs_id").agg(F.min_by(F.struct(*[F.col(ident(c)) for c in cols]), first).alias("_r"))
-                .select("obs_id", *[F.col("_r")[c].alias(c) for c in cols]))
+    earliest = earliest_by_key(records, "obs_id", ["received_at", "file_name", "line_no"])
     before = state.read("records")
     if before is None:
         fresh = earliest
     else:
-        # Keys of this batch already ingested: scan the ingested keys against the
-        # batch's keys (broadcast after a size check), then drop them from the batch.
-        seen = join_small(before.select("obs_id"), earliest.select("obs_id"), "obs_id", "left_semi")
-        fresh = earliest.join(seen, "obs_id", "left_anti")
+        # A missing key equals a missing key, so such a record too is ingested once.
+        seen = before.select(F.col("obs_id").alias("_seen"))
+        fresh = earliest.join(seen, F.col("obs_id").eqNullSafe(F.col("_seen")), "left_anti")
     fresh = fresh.select("file_name", "line_no", "received_at", *[F.col(ident(f.name)) for f in schema.fields])
     fresh.write.mode("overwrite").parquet(out("records"))
     quarantine.write.mode("overwrite").parquet(out("quarantine"))
