@@ -1,10 +1,12 @@
 """Removing passages that stand in several documents, or several times in one.
 
 Texts are cut into sentences, at commas, semicolons and colons too, so that a passage that
-begins and ends amid longer sentences still holds whole ones; ``LONG_SENTENCE`` words into
-a sentence it is also cut behind words that their hash picks, one in eight. From every sentence on, the
-shortest run of consecutive sentences with at least ``SPAN_WORDS`` words is hashed. Of the
-runs that are equal, in all documents, the first stays; sentences covered by any other go.
+begins and ends amid longer sentences still holds whole ones; from ``LONG_SENTENCE`` words
+on a sentence is also cut behind words that their hash picks, one in four. From every
+sentence of at least ``FIRST_WORDS`` words on, and one in four of the shorter ones, the
+shortest run of consecutive sentences with at least ``SPAN_WORDS`` words is hashed, and so
+is the shortest one that ends a text.
+Of equal runs, in all documents, the first stays; sentences covered by any other go.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyroframe.llm.shingles import Words, mixed, runs
 from pyroframe.llm.wordpieces import text_blocks
 
 SPAN_WORDS = 20
-LONG_SENTENCE = 8
+FIRST_WORDS = 3
+LONG_SENTENCE = 10
 ENDINGS = ".,;:!?"
 _U = np.uint64
 
@@ -37,36 +40,41 @@ def sentence_spans(texts: list[str | None], least: int = SPAN_WORDS) -> tuple[np
     last[:-1] |= breaks[words.begins[1:]] > breaks[words.ends[:-1]]
     place = np.arange(len(last))
     since = place - np.maximum.accumulate(np.where(np.append(True, last[:-1]), place, 0)) if len(last) else place
-    last |= (since >= LONG_SENTENCE) & (words.hashes % _U(8) == 0)
+    last |= (since >= LONG_SENTENCE) & (words.hashes % _U(4) == 0)
     ends = np.flatnonzero(last) + 1
     begins = np.concatenate([[0], ends[:-1]])[:len(ends)]
+    behind = words.starts[np.searchsorted(words.starts, begins, "right")]  # the end of the sentence's text
+    reach = np.append(ends, len(last) + 1)[np.searchsorted(ends, begins + least)]
+    full = (reach <= behind) & ((ends - begins >= FIRST_WORDS) | (words.hashes[begins] % _U(4) == 0))
+    closing = (begins + least <= behind) & (np.append(begins[1:], len(last)) + least > behind) & ~(full & (reach == behind))
+    begins, ends = np.concatenate([begins[full], begins[closing]]), np.concatenate([reach[full], behind[closing]])
     text = np.searchsorted(words.starts, begins, "right") - 1
-    reach = np.searchsorted(ends, begins + least)
-    whole = reach < len(ends)
-    whole[whole] = ends[reach[whole]] <= words.starts[text[whole] + 1]
-    begins, text, ends = begins[whole], text[whole], ends[reach[whole]]
     hashes = mixed(runs(words.hashes, begins, ends) + (ends - begins).astype(_U))
     return text, begins - words.starts[text], ends - words.starts[text], hashes.view(np.int64)
 
 
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of all texts. ``again`` marks those that their text has before."""
     for batch in batches:
         texts = batch.column(2).to_pylist()
         for part in text_blocks(texts, 2_000_000):
             text, begins, ends, hashes = sentence_spans(texts[part])
+            order = np.lexsort((begins, hashes, text))
+            again = np.zeros(len(order), bool)
+            again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
             rows = pa.array(text + part.start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())],
-                ["span", "id", "version", "first_word", "end_word"])
+                [pa.array(hashes), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begins << 32 | ends), pa.array(again)],
+                ["span", "id", "version", "place", "again"])
 
 
-def _without(text: str, spans: list[dict]) -> tuple[str, int]:
-    """The text without the words of the spans and the white space behind them, and how many
-    words went."""
+def _without(text: str, places: list[int]) -> tuple[str, int]:
+    """The text without the words at the places and the white space behind them, and how many
+    words went. A place is the first word's number times 2**32, and that behind the last."""
     words = Words([text])
     gone = np.zeros(len(words.begins) + 1, np.int64)
-    np.add.at(gone, [s["first_word"] for s in spans], 1)
-    np.add.at(gone, [s["end_word"] for s in spans], -1)
+    np.add.at(gone, [p >> 32 for p in places], 1)
+    np.add.at(gone, [p & 0xFFFFFFFF for p in places], -1)
     gone = np.cumsum(gone)[:-1] > 0
     stays = np.ones(len(words.data) + 1, np.int64)
     edges = np.append(words.begins, len(words.data))
@@ -90,15 +98,16 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     The first place of a passage is that with the smallest id, then the earliest in the
     text. Equal rows count as one document, and missing texts stay missing.
     """
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
-    spans = kept(texts.mapInArrow(_spans, "span bigint, id bigint, version bigint, first_word int, end_word int"), "spans")
-    place = F.struct("id", "version", "first_word")
-    repeated = (spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where(~F.col("first").eqNullSafe(F.col("last"))).select("span", "first"))
-    marked = (spans.join(repeated, "span").where(~place.eqNullSafe(F.col("first")))
-              .groupBy("id", "version").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
+    version = F.pmod(F.xxhash64(text_column), F.lit(10_000)).cast("int").alias("version")  # parts rows with one id
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), version, F.col(text_column).alias("text"))
+    spans = kept(texts.mapInArrow(_spans, "span bigint, id bigint, version int, place bigint, again boolean"), "spans")
+    fresh = spans.where("not again")
+    repeated = fresh.groupBy("span").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
+    later = fresh.drop("again").join(repeated, "span").where(~F.col("id").eqNullSafe(F.col("first")))
+    marked = (later.select("id", "version", "place").union(spans.where("again").select("id", "version", "place"))
+              .groupBy("id", "version").agg(F.collect_set("place").alias("spans"))
               .withColumnsRenamed({"id": "of_id", "version": "of_version"}))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("id"), version, F.col(text_column).alias("text"))
     joined = (rows.join(marked, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
               .select(F.col("row").dropFields(text_column).alias("row"), "text", "spans"))
     row = joined.schema["row"].dataType.simpleString()
