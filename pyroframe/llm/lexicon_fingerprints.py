@@ -20,7 +20,7 @@ from pyroframe.llm.ordering import split_points, with_slice
 
 LEAST_SHARE, MOST_SHARE = 1 / 2000, 1 / 10  # of all documents that have a word of the lexicon
 SUBSETS = 64
-SHARES = (256, 4096)
+SHARES = (128, 4096)
 FILLED = 8  # subsets that the sparser kind needs to be the one compared
 
 
