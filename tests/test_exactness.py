@@ -11,6 +11,7 @@ from pyroframe.operators.correlation import corr_list_pairwise
 from pyroframe.operators.dbscan import dbscan
 from pyroframe.operators.duplicates import flag_duplicates
 from pyroframe.operators.mlp import fit_mlp
+from pyroframe.operators.pairgrid import pair_grid
 from pyroframe.operators.regression import assemble, fit_boosted, fit_linear
 from pyroframe.plans import jobs
 from pyroframe.sources.deliveries import normalized_lines, parse_records
@@ -105,6 +106,21 @@ def test_network_fits_few_and_many_rows(spark):
         assert history.count() == 4 and network.predict(rows, ["id"]).where("prediction is null").count() == 0
 
 
+def test_pair_grid_counts_every_row(spark):
+    rng = np.random.default_rng(2)
+    x, k = rng.integers(0, 9, (300, 3)).astype(float), rng.integers(0, 3, 300)
+    x[:20, 1] = np.nan
+    rows = [(*(None if np.isnan(v) else float(v) for v in r), int(c)) for r, c in zip(x, k)]
+    grid = pair_grid(spark.createDataFrame([*rows, (1.0, 1.0, 1.0, None)], "a double, b double, c double, k int").repartition(3), ["a", "b", "c"], "k", bins=4)
+    expected = {}
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        for r, c in zip(x, k):
+            if not np.isnan(r[[i, j]]).any():
+                cell = ("abc"[i], "abc"[j], min(3, int(r[i] // 2)), min(3, int(r[j] // 2)), int(c))
+                expected[cell] = expected.get(cell, 0) + 1
+    assert {tuple(r)[:5]: r["count"] for r in grid.collect()} == expected
+
+
 def test_earliest_record_takes_the_smaller_file_on_a_tie(spark):
     rows = spark.createDataFrame([(1, 5, "b"), (1, 5, "a"), (1, 6, "0")], "k int, at int, file string")
     assert earliest_by_key(rows, "k", ["at", "file"]).first()["file"] == "a"
