@@ -20,18 +20,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyroframe.llm.files import table
+from pyroframe.llm.files import kept, table
 from pyroframe.llm.tokens import decode, encoded_blocks, tokenizer_file
 from pyroframe.llm.wordpieces import Words, spread, text_blocks, word_pieces
 
-LEXICON_WORDS = 100_000
+LEAST_SHARE = 2e-6  # of all words in the corpus; so there are 500,000 such words at most
 LEXICON_BYTES = 48
 _shipped: list[tempfile.TemporaryDirectory] = []  # removed when the process ends
 
 
-def frequent_words(docs: DataFrame, tokenizer: str, text_column: str = "text", size: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``size`` words that occur most often in all texts, ties to the smaller word, in
-    byte order. Words of over ``LEXICON_BYTES`` bytes are left to the merges."""
+def frequent_words(docs: DataFrame, tokenizer: str, text_column: str = "text", least_share: float = LEAST_SHARE) -> list[bytes]:
+    """The words that make up at least ``least_share`` of all words in all texts, in byte
+    order. Words of over ``LEXICON_BYTES`` bytes are left to the merges."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_pieces(tokenizer)
@@ -43,9 +43,10 @@ def frequent_words(docs: DataFrame, tokenizer: str, text_column: str = "text", s
                 yield pa.RecordBatch.from_arrays([forms, pa.array(counts)], ["word", "n"]).filter(pa.array(solid))
 
     counted = docs.select(text_column).mapInArrow(count, "word binary, n bigint")
-    top = (counted.where(F.octet_length("word") <= LEXICON_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size))
-    return sorted(bytes(r["word"]) for r in top.select("word").collect())
+    counted = kept(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    frequent = counted.where((F.octet_length("word") <= LEXICON_BYTES) & (F.col("n") >= least_share * total))
+    return sorted(bytes(r["word"]) for r in frequent.select("word").collect())
 
 
 class Transducer:
@@ -153,14 +154,14 @@ def ship_lexicon(spark: SparkSession, words: list[bytes], tokenizer: str) -> str
 
 
 def encode(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
-           lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+           least_share: float = LEAST_SHARE) -> DataFrame:
     """The token ids of each row's whole text, as ``token_ids`` beside the row's id.
 
     A missing or empty text has no ids; repeated rows are encoded each; other columns are
     left out.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias(id_column), F.col(text_column).alias("text"))
-    name = ship_lexicon(docs.sparkSession, frequent_words(texts, tokenizer, size=lexicon_words), tokenizer)
+    name = ship_lexicon(docs.sparkSession, frequent_words(texts, tokenizer, least_share=least_share), tokenizer)
 
     def ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, merge = _mapped(name), word_pieces(tokenizer).merge

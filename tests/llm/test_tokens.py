@@ -38,7 +38,7 @@ def test_lexicon_finds_its_words_only():
 
 def test_encoded_texts_decode_to_themselves(spark):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = lexicon.encode(documents(spark), tokenizer, lexicon_words=50)
+    encoded = lexicon.encode(documents(spark), tokenizer, least_share=0.01)
     found = sorted((r["doc_id"], r["token_ids"]) for r in encoded.collect())
     assert found == sorted((r[0], expected("byte_bpe_50k.json", r[1])) for r in odd_rows())
     assert sorted(map(tuple, decode(encoded, tokenizer).collect())) == sorted((r[0], r[1] or "") for r in odd_rows())
