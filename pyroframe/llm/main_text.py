@@ -4,7 +4,8 @@ Each page is reduced to its frame, the tree of elements that hold others, and to
 of text in them. The frames of a host's pages are aligned with its most common frame by
 simple tree matching. Parts whose text is the same on all pages are template, parts whose
 text varies are slots. The main text lies in the smallest part that holds nearly all text of
-the slots; menus, adverts and the like, known by their element or class, are no slots.
+the slots; menus, adverts and the like, known by their element or class, are no slots unless
+they hold most of the text that varies.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from pyroframe.llm.files import kept, table
 
-NEARLY_ALL = 0.9  # of the slots' text
 FRAME = frozenset("article aside body div footer form header main nav section td".split())
 BLOCKS = FRAME | frozenset("address blockquote dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hr html li ol p pre table tbody tfoot th thead tr ul".split())
+NEARLY_ALL = 0.9  # of the slots' text
 ASIDE = frozenset("aside dialog footer form head nav".split())
+OWN = frozenset("article body main".split())  # never aside by themselves
 ASIDE_CLASSES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar
     social sponsor sponsored subscribe widget""".split())
@@ -38,10 +40,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Part:
-    """An element of a page's frame; neighbours with the same label are one part."""
+    """An element of a page's frame; neighbours with the same label are one part. The label
+    begins with ``-`` where the element or a class suggests that the part is aside."""
 
     label: str
-    aside: bool
     parent: int
     children: list[int] = field(default_factory=list)
 
@@ -59,14 +61,17 @@ class Page:
         return "\n".join(f"{p.parent} {p.label}" for p in self.parts)
 
 
-def _names(attributes: str) -> list[str]:
-    return re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()) if "=" in attributes else []
+def _label(name: str, attributes: str) -> str:
+    """The element with the words of its class, id and role. Only whole names mark it as aside."""
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    marked = name not in OWN and (name in ASIDE or not ASIDE_CLASSES.isdisjoint(names.split()))
+    return "-" * marked + " ".join([name, *re.findall(r"[a-z]+", names)])
 
 
 def read_page(source: str) -> Page:
     """Cut a page into parts and blocks. Elements may be left open; white space within a
     block becomes one space, and character references are decoded."""
-    parts, blocks = [Part("page", False, -1)], []
+    parts, blocks = [Part("page", -1)], []
     open_: list[tuple[str, int]] = [("", 0)]
     words: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -98,12 +103,11 @@ def read_page(source: str) -> Page:
                     continue
                 if name == "body":
                     del open_[1:]
-                above, names = open_[-1][1], _names(token[4])
-                label = " ".join([name, *names])
+                above, label = open_[-1][1], _label(name, token[4])
                 last = parts[above].children[-1] if parts[above].children else -1
                 if last < 0 or parts[last].label != label:
                     last = len(parts)
-                    parts.append(Part(label, parts[above].aside or name in ASIDE or not ASIDE_CLASSES.isdisjoint(names), above))
+                    parts.append(Part(label, above))
                     parts[above].children.append(last)
                 open_.append((name, last))
     words.append(source[at:])
@@ -168,9 +172,8 @@ def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = read_page(source or "")
             frame, texts = page.frame(), {}
             for part, text, free in page.blocks:
-                if not page.parts[part].aside:
-                    size, words = texts.get(part, (0, ""))
-                    texts[part] = size + free, words + text
+                size, words = texts.get(part, (0, ""))
+                texts[part] = size + free, words + text
             rows += [(host, frame, 0, 0, 0)] + [(host, frame, part, size, xxhash.xxh64_intdigest(words) >> 1) for part, (size, words) in texts.items() if part]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["host", "frame", "part", "size", "words"])
 
@@ -184,49 +187,89 @@ def _realigned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """For each host its most common frame, as ``reference``, and the ``slots``: the parts of
-    it whose text varies, with the size of that text over all pages.
+    it with text, the size of that text over all pages, and whether several pages have it
+    and all the same.
 
-    ``pages`` has ``host`` and ``html``. Where nothing varies, as on a single page, all parts
-    with text are slots.
+    ``pages`` has ``host`` and ``html``.
     """
     counted = kept(pages.select("host", "html").mapInArrow(_described, "host string, frame string, part int, size bigint, words bigint")
                    .groupBy("host", "frame", "part")
                    .agg(F.count(F.lit(1)).alias("pages"), F.sum("size").alias("size"), F.min("words").alias("least"), F.max("words").alias("most")), "page-parts")
     common = counted.where("part = 0").groupBy("host").agg(F.max_by("frame", F.struct("pages", "frame")).alias("reference"))
-    rows = counted.join(common, "host").select("host", "reference", "frame", "part", "size", "least", "most")
+    rows = counted.join(common, "host").select("host", "reference", "frame", "part", "pages", "size", "least", "most")
     parts = (rows.mapInArrow(_realigned, rows.schema).where("part >= 0").groupBy("host", "reference", "part")
-             .agg(F.sum("size").alias("size"), (F.min("least") < F.max("most")).alias("varies")))
-    slots = parts.groupBy("host", "reference").agg(F.collect_list(F.struct("part", "size", "varies")).alias("slots"))
-    varying = F.filter("slots", lambda s: s["varies"] & (s["size"] > 0))
-    return slots.withColumn("slots", F.when(F.size(varying) > 0, varying).otherwise(F.col("slots")))
+             .agg(F.sum("size").alias("size"), ((F.min("least") == F.max("most")) & (F.sum("pages") > 1)).alias("same")))
+    return parts.groupBy("host", "reference").agg(F.collect_list(F.struct("part", "size", "same")).alias("slots"))
 
 
-@lru_cache(maxsize=16_384)
-def main_part(reference: str, slots: tuple[tuple[int, int], ...]) -> int:
-    """The smallest part of a frame that holds nearly all text of the slots."""
-    _, children, parents = _tree(reference)
+def _held(sizes: Iterable[tuple[int, int]], parents: list[int]) -> list[int]:
+    """The size of the text in each part, with that of the parts below it."""
     held = [0] * len(parents)
-    for part, size in slots:
+    for part, size in sizes:
         while part >= 0:
             held[part] += size
             part = parents[part]
-    part = 0
-    while inner := [c for c in children[part] if held[c] >= NEARLY_ALL * held[0] and held[0]]:
-        part = inner[0]
-    return part
+    return held
+
+
+def parts_aside(frame: str, sizes: list[tuple[int, int]]) -> list[bool]:
+    """Which parts of a frame are aside, those inside others included. A marked part is not if
+    it holds most of the text, unless most text of article and main elements lies elsewhere."""
+    labels, _, parents = _tree(frame)
+    own = [False] * len(labels)
+    for i, label in enumerate(labels):
+        own[i] = label.split(" ")[0] in ("article", "main") or i > 0 and own[parents[i]]
+    held, articles = _held(sizes, parents), _held([s for s in sizes if own[s[0]]], parents)
+    aside = [False] * len(labels)
+    for i, label in enumerate(labels[1:], 1):
+        most = 2 * held[i] > held[0] and 2 * articles[i] >= articles[0]
+        aside[i] = aside[parents[i]] or label.startswith("-") and not most
+    return aside
 
 
-def page_text(page: Page, reference: str, main: int) -> str:
-    """The blocks of the page in the part that matches the main one, or in the nearest part
-    around it that has a match, without those aside."""
-    found = {theirs: mine for mine, theirs in aligned(page.frame(), reference).items()}
-    parents = _tree(reference)[2]
-    while main not in found:
-        main = parents[main]
-    inside = [i == found[main] for i in range(len(page.parts))]
-    for i, part in enumerate(page.parts[1:], 1):
-        inside[i] = inside[i] or inside[part.parent]
-    return "\n\n".join(text for part, text, _ in page.blocks if inside[part] and not page.parts[part].aside)
+@lru_cache(maxsize=16_384)
+def layout(reference: str, slots: tuple[tuple[int, int, int], ...]) -> tuple[list[bool], list[bool], list[bool]]:
+    """For each part of a frame whether it is aside, whether it lies in the main part, and
+    whether it is template.
+
+    The main part is the smallest that holds nearly all text of the slots that are not aside. Where nothing varies, as on a single page, all parts
+    with text are slots and none is template.
+    """
+    labels, children, parents = _tree(reference)
+    texts = [(part, size) for part, size, _ in slots]
+    varying = [(part, size) for part, size, same in slots if not same]
+    aside = parts_aside(reference, varying if any(size for _, size in varying) else texts)
+    live = [(part, size) for part, size in varying if size and not aside[part]]
+    template = [False] * len(labels)
+    for part, _, same in slots:
+        template[part] = bool(same and live)
+    held = _held(live or [t for t in texts if not aside[t[0]]], parents)
+    main = 0
+    while held[0] and (inner := [c for c in children[main] if held[c] >= NEARLY_ALL * held[0]]):
+        main = inner[0]
+    inside = [i == main for i in range(len(labels))]
+    for i, parent in enumerate(parents[1:], 1):
+        inside[i] = inside[i] or inside[parent]
+    return aside, inside, template
+
+
+def page_text(page: Page, reference: str, slots: tuple[tuple[int, int, int], ...]) -> str:
+    """The blocks of the page in the main part, without those aside and the template. A part
+    that the host's frame does not have stays too, outside the main part if it is not all links."""
+    frame = page.frame()
+    found, (aside, inside, template) = aligned(frame, reference), layout(reference, slots)
+    sizes: dict[int, int] = {}
+    for part, _, free in page.blocks:
+        sizes[part] = sizes.get(part, 0) + free
+    mine = parts_aside(frame, list(sizes.items())) if len(found) < len(page.parts) else []
+    gone, within = [False] * len(page.parts), [False] * len(page.parts)
+    for i, part in enumerate(page.parts):
+        if i in found:
+            gone[i], within[i] = aside[found[i]], inside[found[i]]
+        else:
+            gone[i], within[i] = gone[part.parent] or mine[i], within[part.parent]
+    stays = [not gone[i] and (not template[found[i]] and within[i] if i in found else within[i] or sizes.get(i, 0) > 0) for i in range(len(gone))]
+    return "\n\n".join(text for part, text, _ in page.blocks if stays[part])
 
 
 def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -237,14 +280,13 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_column, r"^(?:[^/?#]*:)?//([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.struct(*[c for c in pages.columns if c != html_column]).alias("row"), host.alias("host"), F.col(html_column).alias("html"))
-    joined = rows.join(wrappers(rows), "host").select("row", "html", "reference", F.transform("slots", lambda s: F.array(s["part"].cast("bigint"), s["size"])).alias("slots"))
+    joined = rows.join(wrappers(rows), "host").select("row", "html", "reference", F.transform("slots", lambda s: F.array(s["part"].cast("bigint"), s["size"], s["same"].cast("bigint"))).alias("slots"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for source, reference, slots in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                main = main_part(reference, tuple(map(tuple, slots)))
-                texts.append(page_text(read_page(source or ""), reference, main))
+                texts.append(page_text(read_page(source or ""), reference, tuple(map(tuple, slots))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
     found = joined.mapInArrow(extract, f"row {joined.schema['row'].dataType.simpleString()}, text string")

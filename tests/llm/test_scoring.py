@@ -44,6 +44,19 @@ def test_main_text_is_what_varies(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
+def texts_of_pages(spark, sources):
+    """The main texts of a single host's pages."""
+    pages = spark.createDataFrame([(k, f"http://site.example/{k}", source) for k, source in enumerate(sources)], "page_id bigint, url string, html string")
+    return [r["text"] for r in main_texts(pages).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("frame", [
+    '<body class="no-sidebar"><div>{}</div>', '<body><article class="post social-issues">{}</article>', "<form><body><div>{}</div></form>",
+    '<body><form id="aspnetForm"><nav>Menu</nav><div>{}</div></form>', '<body><div class="social">{}</div>'])
+def test_names_of_wrappers_do_not_hide_the_text(spark, frame):
+    assert texts_of_pages(spark, [frame.format(story(k, 2)) for k in range(3)]) == [story(k, 2) for k in range(3)]
+
+
 def test_frames_align_around_additions():
     plain, more = read_page("<body><nav>a</nav><main>b</main><footer>c</footer>").frame(), read_page("<body><nav>a</nav><div>new</div><main>b</main><footer>c</footer>").frame()
     assert aligned(more, plain) == {0: 0, 1: 1, 2: 2, 4: 3, 5: 4}
