@@ -3,8 +3,8 @@
 Each page is reduced to its frame, the tree of elements that hold others, and to the blocks
 of text in them. The frames of a host's pages are aligned with its most common frame by
 simple tree matching. Parts whose text is the same on all pages are template, parts whose
-text varies are slots. The main text lies in the smallest part that holds nearly all text of
-the slots; menus, adverts and the like, known by their element or class, are no slots unless
+text varies are slots. The main text lies in the smallest part that holds all text of the
+slots; menus, adverts and the like, known by their element or class, are no slots unless
 they hold most of the text that varies.
 """
 
@@ -25,7 +25,6 @@ from pyroframe.llm.files import kept, table
 
 FRAME = frozenset("article aside body div footer form header main nav section td".split())
 BLOCKS = FRAME | frozenset("address blockquote dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hr html li ol p pre table tbody tfoot th thead tr ul".split())
-NEARLY_ALL = 0.9  # of the slots' text
 ASIDE = frozenset("aside dialog footer form head nav".split())
 OWN = frozenset("article body main".split())  # never aside by themselves
 ASIDE_CLASSES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
@@ -232,7 +231,8 @@ def layout(reference: str, slots: tuple[tuple[int, int, int], ...]) -> tuple[lis
     """For each part of a frame whether it is aside, whether it lies in the main part, and
     whether it is template.
 
-    The main part is the smallest that holds nearly all text of the slots that are not aside. Where nothing varies, as on a single page, all parts
+    The main part is the smallest that holds all text of the slots that are not aside, or the
+    article or main element around it. Where nothing varies, as on a single page, all parts
     with text are slots and none is template.
     """
     labels, children, parents = _tree(reference)
@@ -245,7 +245,7 @@ def layout(reference: str, slots: tuple[tuple[int, int, int], ...]) -> tuple[lis
         template[part] = bool(same and live)
     held = _held(live or [t for t in texts if not aside[t[0]]], parents)
     main = 0
-    while held[0] and (inner := [c for c in children[main] if held[c] >= NEARLY_ALL * held[0]]):
+    while labels[main].split(" ")[0] not in ("article", "main") and held[0] and (inner := [c for c in children[main] if held[c] == held[0]]):
         main = inner[0]
     inside = [i == main for i in range(len(labels))]
     for i, parent in enumerate(parents[1:], 1):

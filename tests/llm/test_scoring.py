@@ -57,6 +57,15 @@ def test_names_of_wrappers_do_not_hide_the_text(spark, frame):
     assert texts_of_pages(spark, [frame.format(story(k, 2)) for k in range(3)]) == [story(k, 2) for k in range(3)]
 
 
+def test_all_parts_that_vary_are_main_text(spark):
+    page = "<body><div>Our site</div><article><h1>Head {k}</h1><p>Lead {k}<div class=body>{text}</div><section>{more}</section><div>All rights</div></article><div class=ad>Buy {k}</div>"
+    sources = [page.format(k=k, text=story(k, 9) if k else "Short", more=story(k + 50, 1 if k else 9)) for k in range(12)]
+    found = texts_of_pages(spark, [*sources, "<body><div>Our site</div><div class=extra>Another kind</div>"])
+    for k in range(12):
+        assert found[k].split("\n\n") == [f"Head {k}", f"Lead {k}", story(k, 9) if k else "Short", story(k + 50, 1 if k else 9)]
+    assert found[12] == "Another kind"
+
+
 def test_frames_align_around_additions():
     plain, more = read_page("<body><nav>a</nav><main>b</main><footer>c</footer>").frame(), read_page("<body><nav>a</nav><div>new</div><main>b</main><footer>c</footer>").frame()
     assert aligned(more, plain) == {0: 0, 1: 1, 2: 2, 4: 3, 5: 4}
