@@ -18,6 +18,8 @@ from pyroframe.llm.repeated_spans import without_repeats
 from pyroframe.llm.tokens import tokenizer_file
 from pyroframe.llm.toxicity import held_out, toxicity
 
+LEAST_SIMILARITY = 80  # percent of shingles that near duplicates share
+
 
 def _changed(docs: DataFrame, removed: str) -> DataFrame:
     """Documents whose text was shortened, without those that have no text left."""
@@ -39,7 +41,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept")
+    dropped = near_duplicates(docs, LEAST_SIMILARITY).where("not kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,23 +1,24 @@
 """Near-duplicate documents: all pairs whose word shingles overlap, joined into groups.
 
-1. Each text becomes its set of shingles, a digest of the set, and a signature of
-   ``PARTS * PART`` minimum hashes cut to 16 bits. Of texts with equal sets one goes on.
-2. Signatures that differ in at most ``MOST_DIFFERENT`` places have, of ``PARTS`` parts, one
-   with at most one difference. So every part is looked up with each of its places left out
-   in turn, and every pair under that distance meets under one of these keys.
+1. Each text becomes its set of shingles, a digest of the set, and a signature of minimum
+   hashes cut to 16 bits. Of texts with equal sets one goes on.
+2. Signatures are cut into parts, and every part is looked up with each of its places left
+   out in turn. So a pair meets under a key if a part has at most one difference.
 3. Texts under one key are compared by signature, and linked into groups that hold all
-   pairs within the distance.
+   pairs within a distance.
 4. Inside each group the full sets decide about the links. Their connected components are
    the result.
 
-A pair of the least similarity differs in 3.6 of 24 places on average, and in more than 11
-with a chance of about 1 in 50,000; nothing else is left to chance. Work on a key or group
-that many texts share is dealt out to several tasks, in pairs of parts.
+The number of hashes and the distance follow from the least similarity asked for: a pair of
+just that similarity is missed in step 2 or 3 with a chance of at most ``2 * MISSED``; nothing
+else is left to chance. Work on a key or group that many texts share is dealt out to several
+tasks, in pairs of parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +31,34 @@ from pyroframe.llm.wordpieces import text_blocks
 from pyroframe.operators.dbscan import connected_components
 
 LEAST_SIMILARITY = 85  # percent
-PARTS, PART = 6, 4
-MOST_DIFFERENT = 2 * PARTS - 1
+MISSED = 1e-5  # chance to miss a pair of the least similarity, by its keys and by its distance
+MOST_KEYS = 64  # of a text; where longer parts need more, shorter ones are taken
 KEY_MEMBERS = 16_384  # texts under one key that a task compares at once
 GROUP_MEMBERS = 2_048  # texts of one group whose sets a task compares at once
 _U = np.uint64
 
 
-def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each set the low 16 bits of its minimum under ``PARTS * PART`` hash functions."""
+def signature_form(least: int) -> tuple[int, int, int]:
+    """The number of parts, the places in each, and the most places that may differ, to find
+    pairs of at least ``least`` percent similarity."""
+    same = min(max(least, 1), 99) / 100
+    for part in (4, 3, 2):
+        unmet = 1 - same ** part - part * (1 - same) * same ** (part - 1)
+        parts = ceil(log(MISSED) / log(unmet))
+        if parts * part <= MOST_KEYS:
+            break
+    places, beyond = parts * part, 0.0
+    most = places
+    while most and (beyond := beyond + comb(places, most) * (1 - same) ** most * same ** (places - most)) <= MISSED:
+        most -= 1
+    return parts, part, most
+
+
+def signatures(sets: np.ndarray, starts: np.ndarray, places: int) -> np.ndarray:
+    """For each set the low 16 bits of its minimum under ``places`` hash functions."""
     filled = starts[1:] > starts[:-1]
-    out = np.zeros((len(filled), PARTS * PART), np.uint16)
-    for k in range(PARTS * PART):
+    out = np.zeros((len(filled), places), np.uint16)
+    for k in range(places):
         factor, shift = mixed(np.array([2 * k + 1, 2 * k + 2], _U))
         values = sets * (factor | _U(1)) + shift
         values ^= values >> _U(32)
@@ -51,7 +68,7 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def described(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def described(docs: DataFrame, places: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's number of shingles, a 128-bit digest of the set, and the signature."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +78,7 @@ def described(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                 sets, starts = shingle_sets(texts[part])
                 sums = [np.concatenate([np.zeros(1, _U), np.cumsum(mixed(sets + _U(salt)), dtype=_U)]) for salt in (1, 2)]
                 digests = [pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for s in sums]
-                signs = pa.array([row.tobytes() for row in signatures(sets, starts)], pa.binary())
+                signs = pa.array([row.tobytes() for row in signatures(sets, starts, places)], pa.binary())
                 ids = batch.column(0).slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), *digests, signs], ["id", "n_shingles", "digest", "check", "signature"])
 
@@ -69,15 +86,15 @@ def described(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     return rows.mapInArrow(describe, "id bigint, n_shingles bigint, digest bigint, check bigint, signature binary")
 
 
-def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterable[pa.RecordBatch], parts: int, size: int) -> Iterator[pa.RecordBatch]:
     """A row for each key that a signature is looked up under, with its low bytes."""
     for batch in batches:
-        signs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, PARTS, PART).astype(_U)
-        low = pa.array([row.tobytes() for row in signs.reshape(len(signs), -1).astype(np.uint8)], pa.binary())
-        for part in range(PARTS):
-            for out in range(PART):
-                key = np.full(len(signs), part * PART + out + 1, _U)
-                for place in range(PART):
+        signs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, parts, size).astype(_U)
+        low = pa.array([row.tobytes() for row in signs.reshape(len(signs), parts * size).astype(np.uint8)], pa.binary())
+        for part in range(parts):
+            for out in range(size):
+                key = np.full(len(signs), part * size + out + 1, _U)
+                for place in range(size):
                     if place != out:
                         key = mixed(key) + signs[:, part, place]
                 yield pa.RecordBatch.from_arrays([pa.array(mixed(key).view(np.int64)), batch.column(0), low], ["key", "id", "low"])
@@ -138,11 +155,11 @@ def _links(found: Iterable[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
 
 
-def _near_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_signatures(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for task in _by_task(batches):
         if task.num_rows > 1:
             signs = np.frombuffer(b"".join(task.column(2).to_pylist()), np.uint8).reshape(task.num_rows, -1)
-            yield _links(_forest(task.column(1).to_numpy(), lambda one, others: (signs[others] != signs[one]).sum(1) <= MOST_DIFFERENT))
+            yield _links(_forest(task.column(1).to_numpy(), lambda one, others: (signs[others] != signs[one]).sum(1) <= most))
 
 
 def _linked_sets(sets: np.ndarray, starts: np.ndarray, least: int) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -183,10 +200,11 @@ def near_duplicates(docs: DataFrame, least: int = LEAST_SIMILARITY, id_column: s
     the one kept. Texts that are missing or have no word are linked with nothing. Of rows
     with one id, all have the same group.
     """
-    rows = kept(described(docs, id_column, text_column), "signatures")
+    parts, size, most = signature_form(least)
+    rows = kept(described(docs, parts * size, id_column, text_column), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("id").alias("class_id"), F.min("signature").alias("signature"))
-    keys = classes.select(F.col("class_id").alias("id"), "signature").mapInArrow(_keyed, "key bigint, id bigint, low binary")
-    near = kept(_dealt(keys, "key", KEY_MEMBERS).select("key", "id", "low", "task").mapInArrow(_near_signatures, "u bigint, v bigint").distinct(), "near")
+    keys = classes.select(F.col("class_id").alias("id"), "signature").mapInArrow(lambda batches: _keyed(batches, parts, size), "key bigint, id bigint, low binary")
+    near = kept(_dealt(keys, "key", KEY_MEMBERS).select("key", "id", "low", "task").mapInArrow(lambda batches: _near_signatures(batches, most), "u bigint, v bigint").distinct(), "near")
     groups = connected_components(near)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

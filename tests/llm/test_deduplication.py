@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
+
 from pyroframe.llm.boilerplate_lines import without_widespread_lines
 from pyroframe.llm.lexicon_fingerprints import edited_fingerprints
-from pyroframe.llm.near_duplicates import near_duplicates
+from pyroframe.llm.near_duplicates import near_duplicates, signature_form
 from pyroframe.llm.repeated_spans import without_repeats
 
 from .rows import documents, odd_rows, sentence, story
@@ -43,6 +45,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_few_pairs_of_the_least_similarity_are_missed():
+    rng = np.random.default_rng(3)
+    for least in (20, 50, 70, 80, 85, 95):
+        parts, size, most = signature_form(least)
+        differ = rng.random((200_000, parts, size)) * 100 >= least
+        met = (differ.sum(2) <= 1).any(1) & (differ.sum((1, 2)) <= most)
+        assert (~met).sum() <= 20  # 4 are expected at most
+
+
 def test_a_large_group_is_compared_in_parts(spark, monkeypatch):
     from pyroframe.llm import near_duplicates as module
 

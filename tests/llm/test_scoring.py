@@ -115,3 +115,10 @@ def test_pipeline_keeps_clean_documents(spark, corpus):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == left
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), corpus).count() == 0
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark, corpus):
+    words = story(700, 20).split()
+    rows = [(1, " ".join(words), "en", "a", 1), (2, " ".join(["other"] * 36 + words[36:]), "en", "a", 1), (3, " ".join(words[:-60] + ["more"] * 60), "en", "a", 1)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), corpus)
+    assert {r["doc_id"] for r in left.collect()} == {1, 3}
