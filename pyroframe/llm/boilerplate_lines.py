@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyroframe.llm.files import kept, table
 
 LEAST_SITES = 10
-LEAST_WORDS = 3  # shorter lines may well be written by many
 SKETCH_BITS = 8  # 2**8 registers: a standard error of about 6.5 percent
 MARGIN = 0.3  # share of the threshold on either side that is counted exactly
 
@@ -24,12 +23,12 @@ def _lines(text: Column) -> Column:
 
 
 def site_lines(docs: DataFrame, id_column: str, text_column: str, site_column: str) -> DataFrame:
-    """A row for every line of at least ``LEAST_WORDS`` words: its hash, without white space
-    around it, the site, and its place."""
+    """A row for every line that is not blank: its hash, without white space around it, the
+    site, and its place."""
     lines = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(site_column).alias("site"),
                         F.posexplode(_lines(F.col(text_column))).alias("number", "text"))
     text = F.regexp_replace("text", r"^\s+|\s+$", "")
-    return (lines.where(F.size(F.split(text, r"\s+")) >= LEAST_WORDS)
+    return (lines.where(text != "")
             .select(F.xxhash64(text).alias("line"), "site", F.struct("id", "version", "number").alias("place")))
 
 

@@ -72,8 +72,8 @@ def test_widespread_lines_stay_once(spark):
     found = {r["doc_id"]: r for r in without_widespread_lines(documents(spark, [*sites, *again, *odd_rows()[1:4]][:-3])).collect()}
     for number, text, *_ in sites:
         lines = text.split("\n")
-        assert found[number]["text"] == "\n".join(x for x in lines if number == 0 or x.strip() != line)
-        assert found[number]["removed_lines"] == (number > 0) and found[number]["row"] == "row"
+        assert found[number]["text"] == "\n".join(x for x in lines if number == 0 or x.strip() not in (line, short))
+        assert found[number]["removed_lines"] == 2 * (number > 0) and found[number]["row"] == "row"
     assert all(found[50 + k]["text"] == few for k in range(30))
     odd = without_widespread_lines(documents(spark)).collect()
     assert sorted((r["doc_id"], r["text"] or "") for r in odd) == sorted((r[0], r[1] or "") for r in odd_rows())
