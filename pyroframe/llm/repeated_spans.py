@@ -1,11 +1,10 @@
 """Removing passages that stand in several documents, or several times in one.
 
 Texts are cut into sentences, at commas, semicolons and colons too, so that a passage that
-begins and ends amid longer sentences still holds whole ones; from ``LONG_SENTENCE`` words
-on a sentence is also cut behind words that their hash picks, one in four. From every
-sentence of at least ``FIRST_WORDS`` words on, and one in four of the shorter ones, the
-shortest run of consecutive sentences with at least ``SPAN_WORDS`` words is hashed, and so
-is the shortest one that ends a text.
+begins and ends amid longer sentences still holds whole ones; from its word number
+``LONG_SENTENCE`` on a sentence is also cut behind words that their hash picks, one in four.
+From every sentence on the shortest run of consecutive sentences with at least
+``SPAN_WORDS`` words is hashed, and so is the shortest one that ends a text.
 Of equal runs, in all documents, the first stays; sentences covered by any other go.
 """
 
@@ -15,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyroframe.llm.files import kept, table
@@ -23,8 +22,7 @@ from pyroframe.llm.shingles import Words, mixed, runs
 from pyroframe.llm.wordpieces import text_blocks
 
 SPAN_WORDS = 20
-FIRST_WORDS = 3
-LONG_SENTENCE = 10
+LONG_SENTENCE = 3
 ENDINGS = ".,;:!?"
 _U = np.uint64
 
@@ -40,12 +38,12 @@ def sentence_spans(texts: list[str | None], least: int = SPAN_WORDS) -> tuple[np
     last[:-1] |= breaks[words.begins[1:]] > breaks[words.ends[:-1]]
     place = np.arange(len(last))
     since = place - np.maximum.accumulate(np.where(np.append(True, last[:-1]), place, 0)) if len(last) else place
-    last |= (since >= LONG_SENTENCE) & (words.hashes % _U(4) == 0)
+    last |= (since + 1 >= LONG_SENTENCE) & (words.hashes % _U(4) == 0)
     ends = np.flatnonzero(last) + 1
     begins = np.concatenate([[0], ends[:-1]])[:len(ends)]
     behind = words.starts[np.searchsorted(words.starts, begins, "right")]  # the end of the sentence's text
     reach = np.append(ends, len(last) + 1)[np.searchsorted(ends, begins + least)]
-    full = (reach <= behind) & ((ends - begins >= FIRST_WORDS) | (words.hashes[begins] % _U(4) == 0))
+    full = reach <= behind
     closing = (begins + least <= behind) & (np.append(begins[1:], len(last)) + least > behind) & ~(full & (reach == behind))
     begins, ends = np.concatenate([begins[full], begins[closing]]), np.concatenate([reach[full], behind[closing]])
     text = np.searchsorted(words.starts, begins, "right") - 1
@@ -54,7 +52,8 @@ def sentence_spans(texts: list[str | None], least: int = SPAN_WORDS) -> tuple[np
 
 
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of all texts. ``again`` marks those that their text has before."""
+    """The runs of all texts. ``again`` marks those that their text has before, or a text of
+    the same block with a smaller id."""
     for batch in batches:
         texts = batch.column(2).to_pylist()
         for part in text_blocks(texts, 2_000_000):
@@ -62,6 +61,11 @@ def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((begins, hashes, text))
             again = np.zeros(len(order), bool)
             again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+            ids = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()[text + part.start]
+            named = ids > np.iinfo(np.int64).min
+            order = np.flatnonzero(named)[np.lexsort((ids[named], hashes[named]))]
+            fresh = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[:len(order)]
+            again[order] |= ids[order] > ids[order[fresh]][np.cumsum(fresh) - 1]
             rows = pa.array(text + part.start)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begins << 32 | ends), pa.array(again)],
@@ -100,12 +104,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     version = F.pmod(F.xxhash64(text_column), F.lit(10_000)).cast("int").alias("version")  # parts rows with one id
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), version, F.col(text_column).alias("text"))
-    spans = kept(texts.mapInArrow(_spans, "span bigint, id bigint, version int, place bigint, again boolean"), "spans")
-    fresh = spans.where("not again")
-    repeated = fresh.groupBy("span").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts")
-    later = fresh.drop("again").join(repeated, "span").where(~F.col("id").eqNullSafe(F.col("first")))
-    marked = (later.select("id", "version", "place").union(spans.where("again").select("id", "version", "place"))
-              .groupBy("id", "version").agg(F.collect_set("place").alias("spans"))
+    spans = texts.mapInArrow(_spans, "span bigint, id bigint, version int, place bigint, again boolean")
+    # Runs known to repeat need no comparison; a key of their own keeps them from meeting in one task.
+    keyed = spans.select(F.when(F.col("again"), F.xxhash64("id", "place")).otherwise(F.col("span")).alias("span"), "again", "id", "version", "place")
+    first = F.min(F.when(~F.col("again"), F.col("id"))).over(Window.partitionBy("span"))
+    later = keyed.withColumn("first", first).where(F.col("again") | ~F.col("id").eqNullSafe(F.col("first")))
+    marked = (kept(later.select("id", "version", "place"), "repeats").groupBy("id", "version").agg(F.collect_set("place").alias("spans"))
               .withColumnsRenamed({"id": "of_id", "version": "of_version"}))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("bigint").alias("id"), version, F.col(text_column).alias("text"))
     joined = (rows.join(marked, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")

@@ -95,6 +95,21 @@ def test_repeated_passages_stay_once(spark):
     assert without_repeats(documents(spark, [])).count() == 0
 
 
+def test_passages_amid_other_words_go_whatever_their_sentences(spark):
+    rng = np.random.default_rng(5)
+    rows, planted = [], []
+    for k in range(200):
+        words = sentence(5000 + k, 55)[:-1].split()
+        short = [w + "." * bool(rng.random() < 0.6) for w in words]  # most sentences have one or two words
+        planted.append(set(words))
+        passage = " ".join(short if k % 2 else words)
+        rows += [(i, f"{sentence(i * 3 + 9000)[:-1]} {passage} {sentence(i * 3 + 9001)}", "en", "a", 1) for i in (k, 1000 + k)]
+    found = {r["doc_id"]: r["text"] for r in without_repeats(documents(spark, rows)).collect()}
+    stay = np.array([sum(w.rstrip(".") in planted[k] for w in found[1000 + k].split()) for k in range(200)])
+    assert all(found[k] == text for k, text, *_ in rows if k < 1000)
+    assert stay.mean() < 0.16 * 55 and (stay > 27).sum() <= 2
+
+
 def test_fingerprints_of_texts_and_edits(spark):
     rows = sorted({r[0]: r for r in odd_rows()}.values(), key=lambda r: r[0])
     found = {r["doc_id"]: r for r in edited_fingerprints(documents(spark, rows)).collect()}
