@@ -200,5 +200,6 @@ def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     of their places, and the places of all, disguised ones included."""
     found = personal_data(table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(plain).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -3,12 +3,13 @@ and numbers are made up."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from pyroframe.llm.personal_data import KINDS, identifiers, personal_data, text_spans
+from pyroframe.llm.personal_data import KINDS, document_identifiers, identifiers, personal_data, text_spans
 
 from .rows import documents, odd_rows
 
@@ -74,3 +75,12 @@ def test_every_row_has_its_spans(spark):
     found = personal_data(documents(spark, rows)).collect()
     assert sorted((str(r[0]), [tuple(s) for s in r[1]]) for r in found) == sorted((str(r[0]), text_spans(r[1])) for r in rows)
     assert personal_data(documents(spark, [])).count() == 0
+
+
+def test_documents_have_counts_and_places(spark, tmp_path):
+    texts = [None, "a@b.com, 192.0.2.1 or b@c.org", "jdoe (at) b.com", "+1 (017) 555-7713 and +1 017 555 7714"]
+    documents(spark, [(k, t, None, None, None) for k, t in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: [*r][1:] for r in document_identifiers(spark, str(tmp_path)).collect()}
+    places = ["", "email:0:7,email:22:29,ip:9:18", "email:0:15", "phone:0:17,phone:22:37"]
+    plain = [hashlib.sha256(p.encode()).hexdigest() for p in ["", places[1], "", places[3]]]
+    assert found == {k: [*counts, plain[k], places[k]] for k, counts in enumerate([(0, 0, 0, 0), (2, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 2)])}
