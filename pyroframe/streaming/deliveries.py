@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pyroframe.functions.columns import ident, is_numeric, sql_type_name
-from pyroframe.operators.melt import per_column
+from pyroframe.operators.melt import nearby, per_column
 from pyroframe.sources.deliveries import file_fingerprints, parse_records, validation_report
 from pyroframe.sources.tables import earliest_by_key
 
@@ -83,32 +83,37 @@ class DeliveryState:
 
 
 def _profile_partials(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per column: rows, missing count, and (numeric) count, mean, M2, min, max."""
+    """Per column: rows, missing count, and (numeric) count, M2, min, max, a value ``near`` the
+    others and how far the mean is ``above`` it."""
     names = [f.name for f in schema.fields]
+    near = nearby(records, names)
     stats = per_column(records, [
         F.count(F.lit(1)).alias("rows"), F.count_if("m").alias("missing"), F.count("v").alias("n"),
-        F.avg("v").alias("mean"), (F.var_pop("v") * F.count("v")).alias("m2"),
-        F.min("v").alias("lo"), F.max("v").alias("hi")], names)
+        F.avg("d").alias("above"), (F.var_pop("d") * F.count("d")).alias("m2"),
+        F.min("v").alias("lo"), F.max("v").alias("hi")], names, near=near)
     meta = records.sparkSession.createDataFrame(
-        [(i, f.name, sql_type_name(f.dataType), is_numeric(f.dataType)) for i, f in enumerate(schema.fields)],
-        "c int, column_name string, data_type string, numeric boolean")
+        [(i, f.name, sql_type_name(f.dataType), is_numeric(f.dataType), near[i]) for i, f in enumerate(schema.fields)],
+        "c int, column_name string, data_type string, numeric boolean, near double")
     return meta.join(F.broadcast(stats), "c", "left").selectExpr(
         "c AS position", "column_name", "data_type", "numeric", "coalesce(rows, 0L) AS rows",
-        "coalesce(missing, 0L) AS missing", "coalesce(n, 0L) AS n", "mean", "m2", "lo", "hi")
+        "coalesce(missing, 0L) AS missing", "coalesce(n, 0L) AS n", "near", "above", "m2", "lo", "hi")
 
 
 def merged_profile(partials: DataFrame) -> DataFrame:
-    """Combine per-batch partials into the column profile (parallel variance merge)."""
-    totals = partials.groupBy("position", "column_name", "data_type", "numeric").agg(
+    """Combine per-batch partials into the column profile (parallel variance merge). All means
+    are measured from one value of the column, so large offsets cost no precision."""
+    origin = partials.groupBy("position").agg(F.min(F.when(F.col("n") > 0, F.col("near"))).alias("origin"))
+    placed = partials.join(F.broadcast(origin), "position").withColumn("above", F.expr("near - origin + above"))
+    totals = placed.groupBy("position", "column_name", "data_type", "numeric", "origin").agg(
         F.sum("rows").alias("rows"), F.sum("missing").alias("missing"), F.sum("n").alias("n"),
-        F.sum(F.col("n") * F.col("mean")).alias("_sum"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        F.sum(F.col("n") * F.col("above")).alias("_sum"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     totals = totals.withColumn("mean", F.expr("try_divide(_sum, n)"))
-    spread = (partials.join(totals.select("position", F.col("mean").alias("gmean")), "position")
+    spread = (placed.join(F.broadcast(totals.select("position", "mean")), "position")
               .groupBy("position").agg(F.sum(F.expr(
-                  "coalesce(m2, 0D) + CASE WHEN n > 0 THEN n * POW(mean - gmean, 2) ELSE 0D END")).alias("m2")))
+                  "coalesce(m2, 0D) + CASE WHEN n > 0 THEN n * POW(above - mean, 2) ELSE 0D END")).alias("m2")))
     return totals.join(spread, "position").select(
         F.col("position").cast("int"), "column_name", "data_type",
-        F.when(F.col("numeric"), F.col("mean")).alias("mean"),
+        F.when(F.col("numeric"), F.col("origin") + F.col("mean")).alias("mean"),
         F.when(F.col("numeric") & (F.col("n") > 1), F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("stddev"),
         F.when(F.col("numeric"), F.col("lo")).alias("min"),
         F.when(F.col("numeric"), F.col("hi")).alias("max"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import statistics
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +15,7 @@ from pyroframe.operators.dbscan import dbscan
 from pyroframe.operators.duplicates import flag_duplicates
 from pyroframe.operators.mlp import fit_mlp
 from pyroframe.operators.pairgrid import pair_grid
+from pyroframe.operators.profile import column_summary, describe_numeric
 from pyroframe.operators.regression import assemble, fit_boosted, fit_linear
 from pyroframe.plans import jobs
 from pyroframe.sources.deliveries import normalized_lines, parse_records
@@ -133,3 +137,15 @@ def test_merge_follows_the_current_table(spark, sf0001, tmp_path):
     spark.read.parquet(f"{sf0001}/fire_obs.parquet").limit(100).write.mode("overwrite").parquet(f"{tmp_path}/fire_obs.parquet")
     gone = spark.read.parquet(f"{sf0001}/fire_obs.parquet").count() - 100
     assert jobs.merge_deliveries(spark, str(tmp_path)).count() == before - gone
+
+
+def test_deviation_of_large_numbers_is_exact_however_rows_are_dealt(spark):
+    ids = [9_000_000_000_000 + 7 * k for k in range(2000)]
+    exact = (statistics.variance([7 * k for k in range(2000)])) ** 0.5
+    for parts in (1, 2, 7):
+        df = spark.createDataFrame([(i, None if k else 5.0) for k, i in enumerate(ids)], "id bigint, rare double").repartition(parts)
+        profile = {r["column_name"]: r for r in column_summary(df).collect()}
+        assert profile["id"]["stddev"] == pytest.approx(exact, rel=1e-13) and profile["id"]["mean"] == statistics.fmean(ids)
+        assert (profile["rare"]["mean"], profile["rare"]["stddev"], profile["rare"]["null_count"]) == (5.0, None, 1999)
+        described = {r["column_name"]: r for r in describe_numeric(df).collect()}
+        assert described["id"]["std"] == pytest.approx(exact, rel=1e-13)
