@@ -59,29 +59,42 @@ def listwise_cross_products(df: DataFrame, cols: list[str], shift: list[float])
     return n, s
 
 
-def summarized(block: DataFrame, summarize: Callable[[np.ndarray], np.ndarray],
-               merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
-    """One array that sums up all rows of a numeric block (None without rows).
+def summarized_by(block: DataFrame, group: str, summarize: Callable[[np.ndarray], np.ndarray],
+                  merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
+    """For each whole number in ``group``, one array that sums up its rows of a numeric block.
 
     ``summarize`` turns a matrix of rows into an array, ``merge`` two such arrays into one.
-    Partitions are merged on the executors into ``MERGE_TASKS`` arrays, the driver merges those.
+    Partitions are merged on the executors into ``MERGE_TASKS`` arrays for each group, the
+    driver merges those.
     """
 
-    def folded(arrays: Iterable[np.ndarray]) -> Iterator[pd.DataFrame]:
-        total = None
-        for array in arrays:
-            total = array if total is None else merge(total, array)
-        if total is not None:
-            yield pd.DataFrame({"shape": [list(total.shape)], "numbers": [total.ravel()]})
+    def folded(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for key, array in arrays:
+            totals[key] = merge(totals[key], array) if key in totals else array
+        for key, total in totals.items():
+            yield pd.DataFrame({"group": [key], "shape": [list(total.shape)], "numbers": [total.ravel()]})
 
-    def restored(batches: Iterable[pd.DataFrame]) -> Iterator[np.ndarray]:
-        return (np.asarray(numbers, dtype=float).reshape(tuple(shape)) for pdf in batches
-                for shape, numbers in zip(pdf["shape"], pdf["numbers"]))
+    def summed(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((int(key), summarize(rows.drop(columns=group).to_numpy(dtype=float))) for pdf in batches for key, rows in pdf.groupby(group))
 
-    schema = "shape array<int>, numbers array<double>"
-    parts = block.mapInPandas(lambda batches: folded(summarize(pdf.to_numpy(dtype=float)) for pdf in batches if len(pdf)), schema)
+    def restored(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+        return ((int(key), np.asarray(numbers, dtype=float).reshape(tuple(shape))) for pdf in batches
+                for key, shape, numbers in zip(pdf["group"], pdf["shape"], pdf["numbers"]))
+
+    schema = "group bigint, shape array<int>, numbers array<double>"
+    parts = block.mapInPandas(lambda batches: folded(summed(batches)), schema)
     rows = parts.repartition(MERGE_TASKS).mapInPandas(lambda batches: folded(restored(batches)), schema).toPandas()
-    return reduce(merge, restored([rows])) if len(rows) else None
+    out: dict[int, np.ndarray] = {}
+    for key, array in restored([rows]):
+        out[key] = merge(out[key], array) if key in out else array
+    return out
+
+
+def summarized(block: DataFrame, summarize: Callable[[np.ndarray], np.ndarray],
+               merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """One array that sums up all rows of a numeric block (None without rows)."""
+    return summarized_by(block.withColumn("_all", F.lit(0)), "_all", summarize, merge).get(0)
 
 
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:

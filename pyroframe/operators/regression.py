@@ -20,11 +20,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyroframe.functions.columns import double_sql, ident
+from pyroframe.functions.columns import double_sql, ident, missing_sql
 from pyroframe.operators.gram import column_means, shift_of, triangular_factor
+from pyroframe.operators.scaling import Scaler, fit_standardizer
 
 MAX_TREE_DEPTH = 30
 # Deep trees: keep each row's node id cached between levels instead of re-walking the
@@ -69,6 +70,53 @@ def fit_linear(train: DataFrame, features: list[str], target: str) -> LinearMode
     return LinearModel(tuple(features), intercept, tuple(float(b) for b in beta))
 
 
+@dataclass(frozen=True)
+class ScaledLinearModel:
+    """A linear model of standardized features together with their scaling, as saved.
+
+    ``model`` is None where there were no rows to fit it on.
+    """
+
+    scaler: Scaler
+    model: LinearModel | None
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write a row for each feature, and one without a name for the intercept."""
+        model = self.model
+        rows = [(k, c, *part, model.coefficients[k] if model else None)
+                for k, (c, *part) in enumerate(zip(self.scaler.cols, self.scaler.centre, self.scaler.scale, self.scaler.constant))]
+        rows.append((len(rows), None, None, None, None, model.intercept if model else None))
+        table = spark.createDataFrame(rows, "position int, feature string, centre double, scale double, constant boolean, coefficient double")
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+        return path
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ScaledLinearModel:
+        *features, last = spark.read.parquet(path).orderBy("position").collect()
+        cols, centre, scale, constant = (tuple(r[c] for r in features) for c in ("feature", "centre", "scale", "constant"))
+        model = None if last["coefficient"] is None else LinearModel(cols, last["coefficient"], tuple(r["coefficient"] for r in features))
+        return ScaledLinearModel(Scaler(cols, centre, scale, constant), model)
+
+    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """The columns ``keep``, how many features are missing, and the prediction, which is
+        NULL if any is."""
+        types = {f.name: f.dataType for f in df.schema.fields}
+        missing = " + ".join(f"int({missing_sql(c, types[c])})" for c in self.scaler.cols) or "0"
+        names = [f"_f{k}" for k in range(len(self.scaler.cols))]
+        scaled = df.selectExpr(*[ident(c) for c in keep], f"{missing} AS missing_features",
+                               *[f"{self.scaler.expr(k, types[c])} AS {name}" for k, (c, name) in enumerate(zip(self.scaler.cols, names))])
+        value = LinearModel(tuple(names), self.model.intercept, self.model.coefficients).prediction_sql() if self.model else "CAST(NULL AS DOUBLE)"
+        return scaled.selectExpr(*[ident(c) for c in keep], "missing_features", f"CASE WHEN missing_features = 0 THEN {value} END AS prediction")
+
+
+def fit_scaled_linear(train: DataFrame, features: list[str], target: str) -> ScaledLinearModel:
+    """Standardize the features and fit least squares, on all rows."""
+    scaler = fit_standardizer(train, features)
+    if train.isEmpty():
+        return ScaledLinearModel(scaler, None)
+    return ScaledLinearModel(scaler, fit_linear(scaler.transform(train, keep=(target,)), features, target))
+
+
 def assemble(df: DataFrame, features: list[str], keep=(), out: str = "features",
              handle_invalid: str = "skip") -> DataFrame:
     base = df.select(*[F.col(ident(c)) for c in keep],

@@ -178,6 +178,21 @@ def processed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.column_summary(spark.read.parquet(path))
 
 
+SUMMARY_FIELDS = ["column_name", "data_type", "mean", "stddev", "min", "max", "null_count", "null_percentage"]
+
+
+def summary_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles of the raw and the cleaned dataset as fully quoted CSV files with two
+    decimals, and the lines of those files read back."""
+    lines = []
+    for name, report in (("original", P.column_summary(observations(spark, data_dir))), ("processed", processed_summary(spark, data_dir))):
+        path = output_path(spark, "reports", f"summary_{name}")
+        sink_report(report, path, order_by=["position"], quote_all=True, decimals=2, columns=SUMMARY_FIELDS)
+        text = spark.read.text(path, wholetext=True)
+        lines.append(text.select(F.lit(name).alias("report"), F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")).alias("line_no", "line")))
+    return lines[0].unionByName(lines[1])
+
+
 # ---------------------------------------------------------------- cells and dates
 
 def list_means(spark: SparkSession, data_dir: str) -> DataFrame:

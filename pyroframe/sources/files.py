@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,12 +44,29 @@ def sink_dataset(df: DataFrame, path: str, single_file: bool = False, partition_
     return path
 
 
-def sink_report(df: DataFrame, path: str, order_by=(), header: bool = True) -> str:
-    """Write a small report (bounded by the schema, not the data) as one ordered CSV."""
+@F.pandas_udf(T.StringType())
+def _fixed(numbers: pd.Series, decimals: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(n) else f"{n:.{d}f}" for n, d in zip(numbers, decimals)], dtype=object)
+
+
+def sink_report(df: DataFrame, path: str, order_by=(), header: bool = True, quote_all: bool = False,
+                decimals: int | None = None, columns: list[str] | None = None) -> str:
+    """Write a small report (bounded by the schema, not the data) as one ordered CSV, with
+    all ``columns`` or those named.
+
+    With ``decimals`` its floating numbers have that many decimals and no exponent, rounded
+    from their exact value with halves to even. With ``quote_all`` every field is quoted,
+    the header's too, and NULL is an empty one.
+    """
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    (out.write.mode("overwrite").option("header", str(header).lower())
+    out = out.select(*[q(c) for c in columns or df.columns])
+    if decimals is not None:
+        out = out.withColumns({n: _fixed(q(n), F.lit(decimals)) for n, kind in out.dtypes if kind in ("float", "double")})
+    if quote_all:
+        out = out.select(*[F.coalesce(q(n).cast("string"), F.lit("")).alias(n) for n in out.columns])
+    (out.write.mode("overwrite").option("header", str(header).lower()).option("quoteAll", str(quote_all).lower())
      .option("escape", '"').option("nullValue", "").csv(path))
     return path
 
@@ -80,13 +98,6 @@ def scan_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     return _with_text(reader.option("mode", "FAILFAST").csv(path), r"^\\{2,}N\z", lambda c: F.regexp_replace(c, r"^\\", ""))
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = "\t", schema=None) -> DataFrame:
-    """Read delimited text with a header, inferring types unless a schema is given."""
-    reader = spark.read.option("header", "true").option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
 def sink_json_object(spark: SparkSession, pairs: DataFrame, key: str, value: str, path: str) -> str:
     """Write a two-column report as one JSON object ``{key: value, ...}`` in one file.
 
@@ -128,11 +139,5 @@ def scan_csv_typed(spark: SparkSession, path: str, manifest: dict[str, str], sep
 def scan_report_files(spark: SparkSession, path: str) -> DataFrame:
     """``path, content`` for every file below ``path`` (whole text per file), ready for
     ``pyroframe.sources.reports.parse_reports``; files are read in parallel."""
-    return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    return (spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
-
-
-def build_original(spark: SparkSession, tsv_path: str, out_path: str) -> DataFrame:
-    """Tab-separated files with a header -> a typed Parquet dataset (types inferred)."""
-    sink_dataset(scan_delimited(spark, tsv_path, sep="\t"), out_path)
-    return spark.read.parquet(out_path)
