@@ -12,9 +12,13 @@ Plan:
 2. Sites fall into square cells of side just under eps/sqrt(2), so any two points of
    one cell are neighbours. A cell holding ``min_samples`` points is entirely core and
    internally connected, so its points are never paired with each other.
-3. Other neighbour pairs come from an equi-join of each site with the sites of the
-   nearby cells (offsets -2..2), filtered on the exact distance.
-4. Core sites become graph nodes (a dense cell is one node); connected components are
+3. Each site of any other cell is paired with the sites of the nearby cells (offsets -2..2),
+   filtered on the exact distance. There are fewer than ``min_samples`` such sites in a cell,
+   so the pairs grow with the points.
+4. Whether two dense cells touch is decided by their bounding boxes: boxes that lie far
+   enough apart can't, boxes that lie close enough together must, and others are split until
+   few points are left in them. Denser cells therefore need hardly more comparisons.
+5. Core sites become graph nodes (a dense cell is one node); connected components are
    found with alternating large-star / small-star rounds (Kiveris et al., 2014), each
    round checkpointed to the session's shared checkpoint folder.
 """
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +65,46 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, checkpoint: boo
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+COMPARED = 1_000  # pairs of points in two boxes that are compared one by one
+_SQUARE = "(ax - bx) * (ax - bx) + (ay - by) * (ay - by)"
+
+
+def touching_groups(points: DataFrame, pairs: DataFrame, eps2: float) -> DataFrame:
+    """Those ``pairs(u, v)`` of groups that have two points within the distance whose square is
+    ``eps2``. ``points`` has the ``node`` that names a group, and ``x`` and ``y``."""
+    apart = [F.greatest(F.lit(0.0), F.col(f"a.least_{c}") - F.col(f"b.most_{c}"), F.col(f"b.least_{c}") - F.col(f"a.most_{c}")) for c in "xy"]
+    across = [F.greatest(F.col(f"a.most_{c}") - F.col(f"b.least_{c}"), F.col(f"b.most_{c}") - F.col(f"a.least_{c}")) for c in "xy"]
+    nearest, farthest = (x * x + y * y for x, y in (apart, across))
+    boxed = points.select("node", F.lit("").alias("box"), "x", "y")
+    left = pairs.select("u", "v", F.lit("").alias("box_u"), F.lit("").alias("box_v"))
+    found = []
+    while True:
+        boxes = boxed.groupBy("node", "box").agg(F.min("x").alias("least_x"), F.max("x").alias("most_x"), F.min("y").alias("least_y"),
+                                                 F.max("y").alias("most_y"), F.count(F.lit(1)).alias("n")).checkpoint()
+        met = (left.join(boxes.alias("a"), (F.col("u") == F.col("a.node")) & (F.col("box_u") == F.col("a.box")))
+               .join(boxes.alias("b"), (F.col("v") == F.col("b.node")) & (F.col("box_v") == F.col("b.box"))).where(nearest <= eps2)
+               .select("u", "v", "box_u", "box_v", (farthest <= eps2).alias("sure"), (F.col("a.n") * F.col("b.n") <= COMPARED).alias("few")).checkpoint())
+        sure = met.where("sure").select("u", "v").distinct()
+        unsure = met.join(sure, ["u", "v"], "left_anti")
+        here, there = boxed.selectExpr("node AS u", "box AS box_u", "x AS ax", "y AS ay"), boxed.selectExpr("node AS v", "box AS box_v", "x AS bx", "y AS by")
+        compared = unsure.where("few").join(here, ["u", "box_u"]).join(there, ["v", "box_v"]).where(f"{_SQUARE} <= {eps2!r}D").select("u", "v").distinct()
+        close = sure.union(compared).checkpoint()
+        found.append(close)
+        left = unsure.where("NOT few").join(close, ["u", "v"], "left_anti")
+        if left.isEmpty():
+            return reduce(DataFrame.union, found)
+        # Split every box that is still needed at its middle, both ways.
+        needed = left.select(F.col("u").alias("node"), F.col("box_u").alias("box")).union(left.select("v", "box_v")).distinct()
+        middle = boxes.join(needed, ["node", "box"], "left_semi").selectExpr("node", "box", *[f"least_{c} + (most_{c} - least_{c}) / 2 AS middle_{c}" for c in "xy"])
+        part = F.concat("box", (F.col("x") > F.col("middle_x")).cast("int").cast("string"), (F.col("y") > F.col("middle_y")).cast("int").cast("string"))
+        boxed = boxed.join(middle, ["node", "box"]).select("node", F.col("box").alias("parent"), part.alias("box"), "x", "y").checkpoint()
+        parts = boxed.select("node", "parent", "box").distinct()
+        left = (left.join(parts.selectExpr("node AS u", "parent AS box_u", "box AS part_u"), ["u", "box_u"])
+                .join(parts.selectExpr("node AS v", "parent AS box_v", "box AS part_v"), ["v", "box_v"])
+                .selectExpr("u", "v", "part_u AS box_u", "part_v AS box_v"))
+        boxed = boxed.drop("parent")
+
+
 def dbscan(df: DataFrame, key: str, coords=("pca_0", "pca_1"), eps: float = 0.8,
            min_samples: int = 5, max_rounds: int = 64) -> DataFrame:
     """``key, cluster`` for every row of ``df`` (cluster -1 is noise)."""
@@ -75,21 +120,22 @@ def dbscan(df: DataFrame, key: str, coords=("pca_0", "pca_1"), eps: float = 0.8,
              .withColumn("dense", F.col("cw") >= min_samples)
              .checkpoint(eager=True))
 
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in range(-2, 3) for dy in range(-2, 3)])
-    probes = (sites.select("sid", "x", "y", "cx", "cy", "dense", F.explode(offsets).alias("o"))
+    steps = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps])
+    probes = (sites.where("NOT dense").select("sid", "x", "y", "cx", "cy", F.explode(offsets).alias("o"))
               .select(F.col("sid").alias("a"), F.col("x").alias("ax"), F.col("y").alias("ay"),
-                      F.col("dense").alias("a_dense"), F.col("cx").alias("acx"), F.col("cy").alias("acy"),
                       (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy")))
     other = sites.select(F.col("sid").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                         F.col("w").alias("bw"), F.col("dense").alias("b_dense"), "cx", "cy")
-    same_cell = (F.col("acx") == F.col("cx")) & (F.col("acy") == F.col("cy"))
-    dist2 = (F.col("ax") - F.col("bx")) * (F.col("ax") - F.col("bx")) + \
-            (F.col("ay") - F.col("by")) * (F.col("ay") - F.col("by"))
-    pairs = (probes.join(other, ["cx", "cy"])
-             .where((F.col("a") != F.col("b")) & ~(same_cell & F.col("a_dense")) & (dist2 <= F.lit(eps2)))
-             .select("a", "b", "bw", "b_dense")
-             .checkpoint(eager=True))
+                         F.col("w").alias("bw"), "cx", "cy")
+    pairs = (probes.join(other, ["cx", "cy"]).where(f"a <> b AND {_SQUARE} <= {eps2!r}D")
+             .select("a", "b", "bw").checkpoint(eager=True))
+
+    solid = cells.where(F.col("cw") >= min_samples)
+    ahead = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps if (dx, dy) > (0, 0)])  # each pair of cells once
+    nearby = (solid.select(F.col("cmin").alias("u"), "cx", "cy", F.explode(ahead).alias("o"))
+              .select("u", (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"))
+              .join(solid.select(F.col("cmin").alias("v"), "cx", "cy"), ["cx", "cy"]).select("u", "v").checkpoint())
+    touching = touching_groups(sites.where("dense").select(F.col("cmin").alias("node"), "x", "y"), nearby, eps2)
 
     degree = pairs.groupBy("a").agg(F.sum("bw").alias("nw"))
     status = (sites.join(degree, sites["sid"] == degree["a"], "left")
@@ -99,7 +145,7 @@ def dbscan(df: DataFrame, key: str, coords=("pca_0", "pca_1"), eps: float = 0.8,
     core = status.where("core").select("sid", "node")
     core_pairs = (pairs.join(core.withColumnRenamed("sid", "a").withColumnRenamed("node", "na"), "a")
                   .join(core.withColumnRenamed("sid", "b").withColumnRenamed("node", "nb"), "b"))
-    edges = core_pairs.where(F.col("na") != F.col("nb")).select(F.col("na").alias("u"), F.col("nb").alias("v"))
+    edges = core_pairs.where(F.col("na") != F.col("nb")).select(F.col("na").alias("u"), F.col("nb").alias("v")).union(touching)
     comps = connected_components(edges, max_rounds=max_rounds)
     node_label = (core.select("node").distinct()
                   .join(comps, "node", "left")

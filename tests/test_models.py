@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
 from pyroframe.operators import regression as R
-from pyroframe.operators.dbscan import dbscan
+from pyroframe.operators import dbscan as density
+from pyroframe.operators.dbscan import dbscan, touching_groups
 from pyroframe.operators.kmeans import kmeans_labels
 from pyroframe.operators.mlp import flatten, gradients, init_params, unflatten
 from pyroframe.operators.pca import pca_scores
@@ -46,6 +49,20 @@ def brute_dbscan(points, eps, min_samples):
     return out
 
 
+@pytest.mark.parametrize("compared", [1, 1_000])
+def test_groups_touch_if_any_two_points_are_close(spark, monkeypatch, compared):
+    monkeypatch.setattr(density, "COMPARED", compared)
+    draw = random.Random(7)
+    groups = {k: [(draw.random() + 1.5 * (k % 4), draw.choice([0.25, draw.random()]) + 1.5 * (k // 4)) for _ in range(40)] for k in range(8)}
+    groups[8], groups[9] = [(20.0, 0.0), (19.5, -0.5)], [(20.0, 0.75), (23.0, 0.0)]  # exactly at the distance
+    pairs = [(a, b) for a in groups for b in groups if a < b]
+    eps2 = 0.5625
+    close = {(a, b) for a, b in pairs if any((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2 <= eps2 for p in groups[a] for q in groups[b])}
+    points = spark.createDataFrame([(k, *p) for k, group in groups.items() for p in group], "node bigint, x double, y double")
+    found = touching_groups(points, spark.createDataFrame(pairs, "u bigint, v bigint"), eps2).collect()
+    assert {tuple(r) for r in found} == close and len(found) == len(close) and (8, 9) in close and len(close) < len(pairs)
+
+
 def test_dbscan_small_case(spark):
     pts = [(1, 0.0, 0.0), (2, 0.5, 0.5), (3, 1.0, 1.0), (4, 1.5, 1.5), (5, 9.0, 9.0)]
     df = spark.createDataFrame(pts, "k bigint, x double, y double")
