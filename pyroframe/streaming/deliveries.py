@@ -1,25 +1,29 @@
 """Structured Streaming ingestion of delivery files as they arrive.
 
 Delivery lines land as Parquet files (``file_name, line_no, received_at, line``) in a
-landing folder, one or more delivery files per Parquet file, in arrival order. One
-streaming query reads the folder with the file source and handles every micro-batch
-with ``foreachBatch``:
+landing folder, one or more delivery files per Parquet file, in arrival order. Two
+streaming queries follow each other:
 
-* parse and validate the lines (as ``sources.deliveries``), quarantine malformed ones;
-* keep each observation once: the earliest arrival within the batch, and only keys
-  not already ingested by an earlier batch (a left anti join with the committed data);
-* append the new records, the quarantined lines, a per-file validation row (resends
-  are detected against earlier files only) and per-column profile partials.
+* The first parses and validates each file's lines (as ``sources.deliveries``), quarantines
+  malformed ones, reports on the file (resends are detected against earlier files only) and
+  writes the parsed records.
+* The second keeps each observation once, from its earliest arrival. The keys that it has
+  seen are in Spark's state store, so the work for a file doesn't grow with what came before.
+  It appends the new records and partial column profiles.
 
 Every batch writes below ``batch=<id>`` folders and commits a marker last. A batch id
 that already has a marker is skipped, and a retried batch overwrites its own partial
-folders, so a stop at any point followed by a restart from the same checkpoint neither
+folders, so a stop at any point followed by a restart from the same checkpoints neither
 loses nor repeats a file. Late records are never dropped: there is no watermark on the
 acquisition date.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,27 +31,29 @@ from pyspark.sql import types as T
 from pyroframe.functions.columns import ident, is_numeric, sql_type_name
 from pyroframe.operators.melt import nearby, per_column
 from pyroframe.sources.deliveries import file_fingerprints, parse_records, validation_report
-from pyroframe.sources.tables import earliest_by_key
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType())])
 
-PARTS = ("records", "quarantine", "files", "prints", "lines", "profile")
+KEY, ARRIVAL = "obs_id", ("received_at", "file_name", "line_no")
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 class DeliveryState:
-    """Folders of one ingestion stream below ``root``."""
+    """Folders of one ingestion stream below ``root``; ``commits`` holds the markers of the
+    finished batches of one of its queries."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: str = "_commits"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commits = commits
 
     def part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/batch={batch_id}"
+        return f"{self.root}/{self.commits}/batch={batch_id}"
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -55,7 +61,7 @@ class DeliveryState:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def committed(self) -> list[int]:
-        fs, p = self._fs(f"{self.root}/_commits")
+        fs, p = self._fs(f"{self.root}/{self.commits}")
         if not fs.exists(p):
             return []
         return sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(p)
@@ -133,18 +139,8 @@ def process_batch(state: DeliveryState, schema: T.StructType, expected_columns:
         return f"{state.part(name)}/batch={batch_id}"
 
     records, quarantine = parse_records(lines, schema)
-    earliest = earliest_by_key(records, "obs_id", ["received_at", "file_name", "line_no"])
-    before = state.read("records")
-    if before is None:
-        fresh = earliest
-    else:
-        # A missing key equals a missing key, so such a record too is ingested once.
-        seen = before.select(F.col("obs_id").alias("_seen"))
-        fresh = earliest.join(seen, F.col("obs_id").eqNullSafe(F.col("_seen")), "left_anti")
-    fresh = fresh.select("file_name", "line_no", "received_at", *[F.col(ident(f.name)) for f in schema.fields])
-    fresh.write.mode("overwrite").parquet(out("records"))
+    records.write.mode("overwrite").parquet(out("parsed"))
     quarantine.write.mode("overwrite").parquet(out("quarantine"))
-    _profile_partials(spark.read.parquet(out("records")), schema).write.mode("overwrite").parquet(out("profile"))
 
     # Validation: this batch's files against themselves and earlier files with the same
     # fingerprint (line count and hash sums); only the batches holding such candidates
@@ -169,33 +165,66 @@ def process_batch(state: DeliveryState, schema: T.StructType, expected_columns:
     lines.unpersist()
 
 
+def _earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the rows of a task, each key's earliest arrival. The task has all rows of its keys."""
+    parts = list(batches)
+    if parts:
+        rows = pa.Table.from_batches(parts).sort_by([(c, "ascending") for c in (KEY, *ARRIVAL)])
+        keys = rows[KEY].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        yield from rows.filter(pa.array(np.append(True, keys[1:] != keys[:-1])[:len(keys)])).to_batches()
+
+
+def keep_batch(state: DeliveryState, schema: T.StructType, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch of new records and its column profile (idempotent per id)."""
+    if state.is_committed(batch_id):
+        return
+    path = f"{state.part('records')}/batch={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    _profile_partials(state.spark.read.schema(batch.schema).parquet(path), schema).write.mode("overwrite").parquet(f"{state.part('profile')}/batch={batch_id}")
+    state.commit(batch_id)
+
+
 def run_delivery_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                         schema: T.StructType, expected_columns: list[str] | None = None,
                         max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start (or resume) the ingestion stream over ``landing``.
+    """Start (or resume) both ingestion queries over ``landing`` and return them.
 
-    With ``available_now`` the query processes every file present and stops; otherwise
-    it keeps running and the caller owns the returned ``StreamingQuery``.
+    With ``available_now`` they process every file present, one after the other, and stop;
+    otherwise they keep running and the caller owns the returned ``StreamingQuery`` objects.
     """
-    state = DeliveryState(spark, state_root)
+    state, kept = DeliveryState(spark, state_root), DeliveryState(spark, state_root, "_kept")
     expected = list(expected_columns or [f.name for f in schema.fields])
-    source = (spark.readStream.schema(LINES_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
-    writer = (source.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: process_batch(state, schema, expected, df, bid)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+
+    def started(source: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]):
+        writer = source.writeStream.option("checkpointLocation", folder).foreachBatch(handle)
+        query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+        if available_now:
+            query.awaitTermination()
+        return query
+
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    parsing = started(lines, checkpoint, lambda df, batch_id: process_batch(state, schema, expected, df, batch_id))
+    parsed = T.StructType([f for f in LINES_SCHEMA if f.name != "line"] + list(schema))
+    spark.createDataFrame([], parsed).write.mode("ignore").parquet(f"{state.part('parsed')}/batch=none")  # so that the folder exists
+    records = spark.readStream.schema(parsed).parquet(f"{state.part('parsed')}/batch=*")
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    try:
+        for k, v in STATE_STORE.items():
+            spark.conf.set(k, v)
+        fresh = records.repartition(KEY).mapInArrow(_earliest, records.schema).dropDuplicates([KEY])
+        keeping = started(fresh, f"{state.root}/_keys", lambda df, batch_id: keep_batch(kept, schema, df, batch_id))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    return parsing, keeping
 
 
 def ingested_records(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return DeliveryState(spark, state_root).read("records")
+    return DeliveryState(spark, state_root, "_kept").read("records")
 
 
 def running_summary(spark: SparkSession, state_root: str) -> DataFrame | None:
-    partials = DeliveryState(spark, state_root).read("profile")
+    partials = DeliveryState(spark, state_root, "_kept").read("profile")
     return None if partials is None else merged_profile(partials)
 
 

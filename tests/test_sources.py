@@ -93,6 +93,16 @@ def test_stream_restart_keeps_each_record_once(spark):
     assert summary["obs_id"]["mean"] == pytest.approx(2.5)
 
 
+def test_files_of_one_batch_keep_each_key_from_its_earliest_arrival(spark):
+    landing, state = fresh_dir(spark, "landing"), fresh_dir(spark, "state")
+    twice = lines_of("in/c.tsv", T0 + dt.timedelta(days=2), ["obs_id\tfrp", "9\tfirst", "9\tagain", "1\tlate", "\tno id", "\tno id either"])
+    for k, rows in enumerate((FILE_A2, twice, FILE_A)):
+        _land(spark, landing, k, rows)
+    run_delivery_stream(spark, landing + "/delivery=*", state, state + "/_stream", SCHEMA, max_files_per_trigger=9)
+    found = {r["obs_id"]: (r["file_name"], r["frp"]) for r in ingested_records(spark, state).collect()}
+    assert found == {1: ("in/a.tsv", "1.5,2"), 2: ("in/a.tsv", None), 3: ("in/a.tsv", "NA"), 9: ("in/c.tsv", "first"), None: ("in/c.tsv", "no id")}
+
+
 def test_upsert_is_idempotent(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     rec = spark.createDataFrame([(2, "c", T0, "f1", 2), (2, "d", T0 + dt.timedelta(1), "f2", 2), (3, "e", T0, "f1", 3)],
