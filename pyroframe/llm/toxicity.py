@@ -1,9 +1,11 @@
 """Scoring texts for toxicity with two language models, one of toxic and one of other texts.
 
-Both are Kneser-Ney models of words after their predecessors. They subtract ``DISCOUNT``
-from every count and spend what that frees on shorter contexts, and in the end on counts
-that both share: in how many documents of the whole corpus a word stands. So an expression
-that the labelled texts hardly know is about as likely in either model and says nothing.
+Both are Kneser-Ney models of words after their predecessors. They subtract a discount from
+every count and spend what that frees on shorter contexts, and in the end on counts that both
+share: the logarithm of how many documents of the whole corpus have a word, so that frequent
+words, which either model knows well, leave enough for the rare ones. Discounts depend on the
+count and are estimated for each model from how many expressions it has seen once, twice and
+so on. So a single sighting says little, several say much, and no expression is left out.
 
 A text's log-likelihoods are compared for passages of several lengths, each divided by its
 length, and the passage that leans most to the toxic side counts. A logistic regression on
@@ -16,7 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pyroframe.llm.files import kept, table
@@ -24,8 +26,7 @@ from pyroframe.llm.shingles import Words, mixed
 from pyroframe.llm.wordpieces import spread, text_blocks
 
 TRAINING_ROWS = 30_000  # labelled texts used at most, those with the smallest hashed ids
-LEAST_COUNT, LEAST_SHARE = 2, 1e-5  # of an expression in a model's texts, to be listed in it
-DISCOUNT = 0.75
+USUAL_DISCOUNT = 0.75  # where there are too few expressions for an estimate
 PASSAGES = (1, 4, 16)  # words
 TOXIC_FROM = 0.3
 KINDS = ("toxic", "ordinary")
@@ -58,7 +59,7 @@ def _summed(keys: list[np.ndarray], sums: list[np.ndarray]) -> tuple[list[np.nda
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often words (after 0) and pairs of words stand in labelled texts of either kind,
-    and in how many texts each word does. The row of word 0 has the sum over all words."""
+    and in how many texts each word does."""
     for batch in batches:
         texts, labels = batch.column(0).to_pylist(), batch.column(1).fill_null(-1).to_numpy()
         for part in text_blocks(texts):
@@ -71,61 +72,92 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             previous = _pairs(words)[0][seen]
             pairs = _summed([previous, words.hashes[seen]], [(label[seen] == 1).astype(np.int64), (label[seen] == 0).astype(np.int64)])
             none = [np.zeros(len(x), np.int64) for x in (single[0][0], pairs[0][0])]
-            every = [np.array([x]) for x in (0, 0, 0, 0, len(once))]
-            columns = [np.concatenate(c) for c in zip(every, [none[0], single[0][0].view(np.int64), *single[1]],
+            columns = [np.concatenate(c) for c in zip([none[0], single[0][0].view(np.int64), *single[1]],
                                                       [pairs[0][0].view(np.int64), pairs[0][1].view(np.int64), *pairs[1], none[1]])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["previous", "word", "toxic", "ordinary", "documents"])
 
 
+def discounts(seen: list[int]) -> tuple[float, float, float]:
+    """What to subtract from counts of one, two, and three or more, given how many expressions
+    are seen once, twice, three and four times."""
+    if not all(seen[:3]):
+        return (USUAL_DISCOUNT,) * 3
+    share = seen[0] / (seen[0] + 2 * seen[1])
+    return tuple(min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.05), k) for k in (1, 2, 3))
+
+
 def _by_kind(name: str, of: Callable[[str], Column]) -> list[Column]:
     return [of(kind).alias(f"{name}_{kind}") for kind in KINDS]
 
 
-def _totals() -> list[Column]:
-    """How often a model's words stand in its texts, and how many different ones there are."""
-    return _by_kind("all", F.sum) + _by_kind("kinds", lambda kind: F.count_if(F.col(kind) > 0))
+def _with_discounts(counts: DataFrame) -> DataFrame:
+    """The counts with what each model subtracts from them."""
+    seen = counts.agg(*[F.count_if(F.col(kind) == k).alias(f"{kind}{k}") for kind in KINDS for k in (1, 2, 3, 4)]).first()
+    found = {kind: discounts([seen[f"{kind}{k}"] for k in (1, 2, 3, 4)]) for kind in KINDS}
+    return counts.select("*", *_by_kind("freed", lambda kind: F.when(F.col(kind) == 0, 0.0).when(F.col(kind) == 1, found[kind][0])
+                                        .when(F.col(kind) == 2, found[kind][1]).otherwise(found[kind][2])))
 
 
 def expression_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``ratio`` of log-likelihoods, toxic to ordinary, of each listed word (after 0) and
-    of each listed word after its predecessor.
+    """The ``ratio`` of log-likelihoods, toxic to ordinary, of each word of the labelled texts
+    (after 0) and of each word after its predecessor.
 
     ``docs`` has ids and texts; ``labels`` has ids with 1 for toxic and 0, of at most
-    ``TRAINING_ROWS`` texts. Words are counted in all texts. There are at most
-    ``2 / LEAST_SHARE`` words and as many pairs.
+    ``TRAINING_ROWS`` texts, whose different words fit into memory. Documents are counted in
+    the whole corpus.
     """
     marked = docs.join(F.broadcast(labels), "id", "left").select("text", "toxic")
+    corpus, weight = Observation(), F.log2(F.col("documents") + 1)
     counts = (marked.mapInArrow(_count, _COUNTS).groupBy("previous", "word")
-              .agg(*[F.sum(c).alias(c) for c in (*KINDS, "documents")]))
-    counts = kept(counts.where("toxic + ordinary > 0 or word = 0"), "expression-counts")
-    single, pairs = counts.where("previous = 0 and word != 0"), counts.where("previous != 0")
-    total = single.agg(*_totals()).first().asDict()
-    corpus = counts.where("previous = 0 and word = 0").agg(F.sum("documents")).first()[0] or 1
-    listed = " or ".join(f"{kind} >= {max(LEAST_COUNT, LEAST_SHARE * (total[f'all_{kind}'] or 0))}" for kind in KINDS)
+              .agg(*[F.sum(c).alias(c) for c in (*KINDS, "documents")])
+              .observe(corpus, F.sum(F.when(F.col("previous") == 0, weight)).alias("weight")))
+    counts = kept(counts.where("toxic + ordinary > 0"), "expression-counts")
+    whole = corpus.get["weight"] or 1.0  # of all words of the corpus, those without labels too
+    single, pairs = (_with_discounts(counts.where(part)) for part in ("previous = 0", "previous != 0"))
+    sums = _by_kind("all", F.sum) + _by_kind("spent", lambda kind: F.sum(f"freed_{kind}"))
+    total = single.agg(*sums).first().asDict()
 
     def alone(kind: str) -> Column:
-        freed = DISCOUNT * total[f"kinds_{kind}"] * F.col("documents") / corpus
-        return (F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + freed) / max(1, total[f"all_{kind}"] or 0)
+        shared = (total[f"spent_{kind}"] or 0.0) * weight / whole
+        return (F.col(kind) - F.col(f"freed_{kind}") + shared) / max(1, total[f"all_{kind}"] or 0)
 
     def after(kind: str) -> Column:
-        freed = DISCOUNT * F.col(f"kinds_{kind}") * F.col(f"alone_{kind}")
-        return F.when(F.col(f"all_{kind}") > 0, (F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + freed) / F.col(f"all_{kind}")).otherwise(F.col(f"alone_{kind}"))
+        likely = (F.col(kind) - F.col(f"freed_{kind}") + F.col(f"spent_{kind}") * F.col(f"alone_{kind}")) / F.col(f"all_{kind}")
+        return F.when(F.col(f"all_{kind}") > 0, likely).otherwise(F.col(f"alone_{kind}"))
 
-    words = single.where(listed).select("word", *_by_kind("alone", alone))
-    contexts = pairs.groupBy("previous").agg(*_totals())
-    pairs = pairs.where(listed).join(words, "word").join(contexts, "previous")
+    words = single.select("word", *_by_kind("alone", alone))
+    contexts = pairs.groupBy("previous").agg(*sums)
+    pairs = pairs.join(F.broadcast(words), "word").join(F.broadcast(contexts), "previous")
     ratio = lambda of: F.log(of("toxic") / of("ordinary")).alias("ratio")
     return (words.select(F.lit(0).cast("bigint").alias("previous"), "word", ratio(lambda kind: F.col(f"alone_{kind}")))
             .union(pairs.select("previous", "word", ratio(after))).where("ratio is not null"))
 
 
+def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One number for each word, or pair of words, and its ratio."""
+    for batch in batches:
+        previous, word = (batch.column(k).to_numpy().view(_U) for k in (0, 1))
+        pair = previous != 0
+        keys = np.where(pair, mixed(mixed(previous) + word), word).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(keys), batch.column(2).cast(pa.float32())], ["pair", "expression", "ratio"])
+
+
+def sorted_ratios(found: DataFrame) -> dict[str, np.ndarray]:
+    """The hashes of all words and pairs in order, and their ratios. There are at most as many as
+    the texts of ``TRAINING_ROWS`` labels have words."""
+    rows = found.mapInArrow(_hashed, "pair boolean, expression bigint, ratio float").orderBy("pair", "expression").select("pair", "expression", "ratio").toArrow()
+    words = rows.num_rows - (rows["pair"].to_numpy().sum() if rows.num_rows else 0)
+    parts = {"word": rows.slice(0, words), "pair": rows.slice(words)}
+    return {name + end: part[column].to_numpy() for name, part in parts.items() for end, column in (("", "expression"), ("_ratio", "ratio"))}
+
+
 def passage_ratios(texts: list[str | None], ratios: dict[str, np.ndarray]) -> np.ndarray:
     """For each text and length of passages the highest ratio per word that a passage has. A
     shorter text is one passage; a text without words has 0. In passages of one word it
     counts without its predecessor."""
     words = _words(texts)
     values, sums = np.zeros(len(words.hashes)), []
-    for keys, of in ((words.hashes, "word"), (_pairs(words)[1], "pair")):
+    for keys, of in ((words.hashes.view(np.int64), "word"), (_pairs(words)[1].view(np.int64), "pair")):
         if len(ratios[of]):
             at = np.minimum(np.searchsorted(ratios[of], keys), len(ratios[of]) - 1)
             values = np.where(ratios[of][at] == keys, ratios[of + "_ratio"][at], values)
@@ -169,13 +201,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     known = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
     known = kept(known.withColumn("teaches", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) > 0), "labels")
-    found = expression_ratios(rows, known.where("teaches").drop("teaches")).toPandas()
-    keys = found[["previous", "word"]].to_numpy(np.int64).view(_U)
-    ratios: dict[str, np.ndarray] = {}
-    for name, which in (("word", keys[:, 0] == 0), ("pair", keys[:, 0] != 0)):
-        hashes = keys[which, 1] if name == "word" else mixed(mixed(keys[which, 0]) + keys[which, 1])
-        order = np.argsort(hashes)
-        ratios |= {name: hashes[order], name + "_ratio": found["ratio"].to_numpy()[which][order]}
+    ratios = sorted_ratios(expression_ratios(rows, known.where("teaches").drop("teaches")))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

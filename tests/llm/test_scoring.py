@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from pyroframe.llm.main_text import aligned, main_texts, read_page
-from pyroframe.llm.toxicity import held_out, toxicity
+from pyroframe.llm.toxicity import _words, discounts, expression_ratios, held_out, toxicity
 from pyroframe.llm.vector_search import best_scores, nearest, whole_vectors
 
 from .rows import COLUMNS, documents, odd_rows, sentence, story
@@ -24,6 +27,42 @@ def test_toxic_words_are_learnt(spark):
     assert all(r["score"] < 0.5 for r in toxicity(documents(spark), labels.limit(0)).collect())
 
 
+def test_expressions_have_kneser_ney_ratios(spark):
+    draw = np.random.default_rng(5)
+    names = [f"w{k}" for k in range(60)]
+    texts = [" ".join(draw.choice(names, 12, p=(odds := 1 / np.arange(1, 61)) / odds.sum())) + (" slur" if k in (3, 8) else "") for k in range(90)]
+    labels = {k: int(k % 5 == 3) for k in range(60)}  # the slur stands twice, in toxic texts
+    found = expression_ratios(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string"), spark.createDataFrame(list(labels.items()), "id bigint, toxic int"))
+
+    documents = Counter(w for t in texts for w in set(t.split()))
+    whole, kinds = sum(math.log2(1 + n) for n in documents.values()), {}
+    for kind in (1, 0):
+        taught = [texts[k].split() for k, label in labels.items() if label == kind]
+        single, pairs = Counter(w for t in taught for w in t), Counter(p for t in taught for p in zip(["", *t], t))
+
+        def spent(counts, cut):
+            return {x: cut[min(n, 3) - 1] for x, n in counts.items()}
+
+        cuts = [spent(counts, discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])) for counts in (single, pairs)]
+        alone = {w: (single[w] - cuts[0].get(w, 0) + sum(cuts[0].values()) * math.log2(1 + documents[w]) / whole) / single.total() for w in documents}
+        context, freed = Counter(), Counter()
+        for (a, w), n in pairs.items():
+            context[a] += n
+            freed[a] += cuts[1][a, w]
+        kinds[kind] = (alone, lambda a, w, p=pairs, c=cuts[1], n=context, f=freed, q=alone: (p[a, w] - c.get((a, w), 0) + f[a] * q[w]) / n[a] if n[a] else q[w])
+    known = {p for k in labels for t in [texts[k].split()] for p in zip(["", *t], t)}
+    number = {w: int(_words([w]).hashes.view(np.int64)[0]) for w in documents} | {"": 1}
+    expected = {(0, number[w]): math.log(kinds[1][0][w] / kinds[0][0][w]) for _, w in known}
+    expected |= {(number[a], number[w]): math.log(kinds[1][1](a, w) / kinds[0][1](a, w)) for a, w in known}
+    got = {(r["previous"], r["word"]): r["ratio"] for r in found.collect()}
+    assert got == pytest.approx(expected) and got[0, number["slur"]] > 1
+
+
+def test_discounts_depend_on_the_count():
+    assert discounts([100, 40, 20, 10]) == pytest.approx(tuple(k - (k + 1) * share * 100 / 180 for k, share in ((1, 0.4), (2, 0.5), (3, 0.5))))
+    assert discounts([5, 0, 1, 1]) == (0.75, 0.75, 0.75)
+
+
 def test_held_out_share(spark):
     assert 200 < spark.range(1000).select(held_out("id").alias("h")).where("h").count() < 300
 
