@@ -95,8 +95,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     inner = rows.select("*", F.row_number().over(order).alias("number"), F.lead("text").over(order).alias("following"))
     spark = docs.sparkSession
     links = spark.createDataFrame([(s, t, i) for s, (t, i) in after.items()], "slice int, next_slice int, head bigint")
-    heads = docs.where(F.col("doc_id").isin([i for _, i in found])).groupBy("doc_id").agg(F.min("text").alias("head_text"))
-    heads = links.join(heads, links["head"] == heads["doc_id"]).select("slice", "next_slice", "head_text")
+    heads = docs.where(F.col("doc_id").isNull() | F.col("doc_id").isin([i for _, i in found if i is not None])).groupBy("doc_id").agg(F.min("text").alias("head_text"))
+    heads = links.join(heads, links["head"].eqNullSafe(heads["doc_id"])).select("slice", "next_slice", "head_text")
     place = lambda part, number: F.shiftleft(part.cast("bigint"), 40) + number
     last = F.col("following").isNull()
     return inner.join(heads, "slice").select(
@@ -109,7 +109,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     the text's fingerprint is to that and to the next document's.
 
     The edited form ends, instead of its last half, with as much of the beginning of the next
-    text. A missing text is empty; rows with equal ids follow each other by text.
+    text. A missing text is empty; rows with equal ids follow each other by text, and those
+    without an id come last.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     if texts.isEmpty():

@@ -10,15 +10,16 @@
    the result.
 
 The number of hashes and the distance follow from the least similarity asked for: a pair of
-just that similarity is missed in step 2 or 3 with a chance of at most ``2 * MISSED``; nothing
-else is left to chance. Work on a key or group that many texts share is dealt out to several
+just that similarity lies beyond the distance with a chance of at most ``MISSED``; nothing else
+is left to chance, as all pairs within the distance meet under a key. Work on a key or group that many texts share is dealt out to several
 tasks, in pairs of parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil, comb, log
+from itertools import count
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyroframe.llm.wordpieces import text_blocks
 from pyroframe.operators.dbscan import connected_components
 
 LEAST_SIMILARITY = 85  # percent
-MISSED = 1e-5  # chance to miss a pair of the least similarity, by its keys and by its distance
+MISSED = 1e-5  # chance that a pair of the least similarity lies beyond the distance
 MOST_KEYS = 64  # of a text; where longer parts need more, shorter ones are taken
 KEY_MEMBERS = 16_384  # texts under one key that a task compares at once
 GROUP_MEMBERS = 2_048  # texts of one group whose sets a task compares at once
@@ -40,18 +41,24 @@ _U = np.uint64
 
 def signature_form(least: int) -> tuple[int, int, int]:
     """The number of parts, the places in each, and the most places that may differ, to find
-    pairs of at least ``least`` percent similarity."""
+    pairs of at least ``least`` percent similarity.
+
+    With fewer than two differences for each part, some part has at most one, so that all
+    pairs within the distance meet under a key.
+    """
     same = min(max(least, 1), 99) / 100
+
+    def distance(places: int) -> int:
+        beyond, most = 0.0, places
+        while most and (beyond := beyond + exp(lgamma(places + 1) - lgamma(most + 1) - lgamma(places - most + 1)
+                                               + most * log(1 - same) + (places - most) * log(same))) <= MISSED:
+            most -= 1
+        return most
+
     for part in (4, 3, 2):
-        unmet = 1 - same ** part - part * (1 - same) * same ** (part - 1)
-        parts = ceil(log(MISSED) / log(unmet))
-        if parts * part <= MOST_KEYS:
-            break
-    places, beyond = parts * part, 0.0
-    most = places
-    while most and (beyond := beyond + comb(places, most) * (1 - same) ** most * same ** (places - most)) <= MISSED:
-        most -= 1
-    return parts, part, most
+        for parts in range(1, MOST_KEYS // part + 1) if part > 2 else count(1):
+            if (most := distance(parts * part)) < 2 * parts:
+                return parts, part, most
 
 
 def signatures(sets: np.ndarray, starts: np.ndarray, places: int) -> np.ndarray:
@@ -114,6 +121,14 @@ def _dealt(rows: DataFrame, key: str, most: int) -> DataFrame:
     return dealt.repartition(key, "task").sortWithinPartitions(key, "task", "id")
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows as one batch, however long the texts are together."""
+    wide = {pa.string(): pa.large_string(), pa.binary(): pa.large_binary()}
+    rows = pa.Table.from_batches(batches)
+    rows = rows.cast(pa.schema([f.with_type(wide.get(f.type, f.type)) for f in rows.schema]))
+    return pa.RecordBatch.from_arrays([c.combine_chunks() for c in rows.columns], schema=rows.schema)
+
+
 def _by_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole tasks of rows sorted by their first column and ``task``."""
     rest: list[pa.RecordBatch] = []
@@ -130,10 +145,10 @@ def _by_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cut in cuts:
             whole = [*rest, batch.slice(at, cut - at)]
             rest, at = [], cut
-            yield pa.Table.from_batches(whole).combine_chunks().to_batches()[0]
+            yield _joined(whole)
         rest.append(batch.slice(at))
     if rest:
-        yield pa.Table.from_batches(rest).combine_chunks().to_batches()[0]
+        yield _joined(rest)
 
 
 def _forest(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:

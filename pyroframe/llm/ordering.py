@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 def with_slice(df: DataFrame, column: str, points: list[float], name: str = "slice") -> DataFrame:
     """The rows with the number of the range of ``column`` that they fall into: all rows of
-    a smaller number come first. A missing value is in the last range."""
+    a smaller number come first. Missing values have the last range for themselves."""
     if not points:
-        return df.withColumn(name, F.lit(0))
+        return df.withColumn(name, F.col(column).isNull().cast("int"))
     number = name + "_of"
     marked = df.withColumn(number, F.col(column).cast("double"))
     splits = [-float("inf"), *points, float("inf")]
     return (Bucketizer(splits=splits, inputCol=number, outputCol=name, handleInvalid="keep").transform(marked)
-            .drop(number).withColumn(name, F.col(name).cast("int")))
+            .drop(number).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(len(points) + 1))))
 
 
 def split_points(df: DataFrame, column: str, slices: int | None = None) -> list[float]:

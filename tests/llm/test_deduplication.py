@@ -49,6 +49,7 @@ def test_few_pairs_of_the_least_similarity_are_missed():
     rng = np.random.default_rng(3)
     for least in (20, 50, 70, 80, 85, 95):
         parts, size, most = signature_form(least)
+        assert most < 2 * parts  # so some part has one difference at most
         differ = rng.random((200_000, parts, size)) * 100 >= least
         met = (differ.sum(2) <= 1).any(1) & (differ.sum((1, 2)) <= most)
         assert (~met).sum() <= 20  # 4 are expected at most
@@ -123,3 +124,9 @@ def test_fingerprints_of_texts_and_edits(spark):
     assert found[2]["fingerprint"] == found[3]["fingerprint"] and found[2]["near_next"] == 1
     assert edited_fingerprints(documents(spark, [])).count() == 0
     assert edited_fingerprints(documents(spark)).count() == len(odd_rows())
+    unnamed = [(None, "last one", "en", "a", 1), (4, "first", "en", "a", 1), (None, "last two", "en", "a", 1), (7, None, "en", "a", 1)]
+    shas = [hashlib.sha256(t.encode()).hexdigest() for t in ("firs"[:3], "", "last" + "last", "last" + "firs")]
+    for rows, number in ((unnamed, 4), (unnamed[:1], 1)):
+        found = edited_fingerprints(documents(spark, rows))
+        assert found.count() == number
+    assert {r["edited_sha256"] for r in edited_fingerprints(documents(spark, unnamed)).collect()} == set(shas)

@@ -83,11 +83,11 @@ def test_code_lengths_are_limited_and_complete():
 
 
 def test_token_file_gives_back_all_ids_in_order(spark, tmp_path):
-    for name, rows in (("odd", odd_rows()), ("none", [])):
+    for name, rows in (("odd", odd_rows()), ("none", []), ("unnamed", [(None, "one", "en", "a", 1), (5, "two", "en", "a", 1)])):
         path = f"{tmp_path}/{name}"
         token_files.write_tokens(documents(spark, rows), path, tokenizer_file("word_bpe_49k.json"))
         at, found = 0, token_files.read_tokens(spark, path).orderBy("start").collect()
-        assert [r["doc_id"] for r in found] == sorted(r[0] for r in rows)
+        assert [r["doc_id"] for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is None, i))
         texts = {r[0]: r[1] for r in rows}
         for r in found:
             ids = np.array([*expected("word_bpe_49k.json", texts[r["doc_id"]]), 2], "<u4").tobytes()
