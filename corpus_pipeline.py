@@ -40,9 +40,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates(docs, LEAST_SIMILARITY).where("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, and one row of equal ones."""
+    found = kept(near_duplicates(docs, LEAST_SIMILARITY).select("doc_id", "kept"), "duplicates")
+    rest = docs.join(found.where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    repeated = kept(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return rest
+    return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).union(rest.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
