@@ -31,8 +31,9 @@ ASIDE_CLASSES = frozenset("""ad ads advert advertisement adverts banner breadcru
     cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar
     social sponsor sponsored subscribe widget""".split())
 UNSEEN = "script|style|noscript|template|title|textarea|select|button|iframe|svg|object"
+# As in browsers, a quote holds a value together only right behind the equals sign.
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -61,10 +62,10 @@ class Page:
 
 
 def _label(name: str, attributes: str) -> str:
-    """The element with the words of its class, id and role. Only whole names mark it as aside."""
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    marked = name not in OWN and (name in ASIDE or not ASIDE_CLASSES.isdisjoint(names.split()))
-    return "-" * marked + " ".join([name, *re.findall(r"[a-z]+", names)])
+    """The element with the words of its class, id and role, any of which may mark it as aside."""
+    names = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()) if "=" in attributes else []
+    marked = name not in OWN and (name in ASIDE or not ASIDE_CLASSES.isdisjoint(names))
+    return "-" * marked + " ".join([name, *names])
 
 
 def read_page(source: str) -> Page:
@@ -133,28 +134,32 @@ def aligned(frame: str, reference: str) -> dict[int, int]:
     (mine, below, _), (theirs, under, _) = _tree(frame), _tree(reference)
     known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
 
-    def match(a: int, b: int) -> int:
-        if mine[a] != theirs[b]:
-            return 0
-        if (a, b) not in known:
-            left, right = below[a], under[b]
-            best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-            for i, x in enumerate(left):
-                for j, y in enumerate(right):
-                    best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(x, y))
-            pairs, i, j = [], len(left), len(right)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((left[i], right[j]))
-            known[a, b] = 1 + best[-1][-1], pairs
-        return known[a, b][0]
-
-    match(0, 0)
+    def matched(left: list[int], right: list[int]) -> tuple[int, list[tuple[int, int]]]:
+        """The best pairs of siblings, and how many parts they match with those below."""
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, x in enumerate(left):
+            for j, y in enumerate(right):
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (known[x, y][0] if mine[x] == theirs[y] else 0))
+        pairs, i, j = [], len(left), len(right)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((left[i], right[j]))
+        return 1 + best[-1][-1], pairs
+
+    waiting = [(0, 0)]  # pages nest too deeply for recursion
+    while waiting:
+        a, b = waiting[-1]
+        if (a, b) in known:
+            waiting.pop()
+        elif inner := [(x, y) for x in below[a] for y in under[b] if mine[x] == theirs[y] and (x, y) not in known]:
+            waiting += inner
+        else:
+            known[a, b] = matched(below[a], under[b])
     found, todo = {}, [(0, 0)]
     while todo:
         a, b = todo.pop()
@@ -164,24 +169,29 @@ def aligned(frame: str, reference: str) -> dict[int, int]:
 
 
 def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each page and part with text of its own: how much of it, and its hash."""
+    """A row for each page and part with text of its own: how much of it, and its hash. Only
+    the row of part 0, the page itself, has the frame; ``shape`` stands for it in the others."""
+    kinds = {"host": pa.string(), "shape": pa.int64(), "frame": pa.string(), "part": pa.int32(), "size": pa.int64(), "words": pa.int64()}
     for batch in batches:
         rows: list[tuple] = []
         for host, source in zip(*(c.to_pylist() for c in batch.columns)):
             page = read_page(source or "")
             frame, texts = page.frame(), {}
+            shape = xxhash.xxh64_intdigest(frame) >> 1
             for part, text, free in page.blocks:
                 size, words = texts.get(part, (0, ""))
                 texts[part] = size + free, words + text
-            rows += [(host, frame, 0, 0, 0)] + [(host, frame, part, size, xxhash.xxh64_intdigest(words) >> 1) for part, (size, words) in texts.items() if part]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["host", "frame", "part", "size", "words"])
+            rows += [(host, shape, frame, 0, 0, 0)] + [(host, shape, None, part, size, xxhash.xxh64_intdigest(words) >> 1) for part, (size, words) in texts.items() if part]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(kinds), kinds.values())], list(kinds))
 
 
-def _realigned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The statistics of parts as those of the parts of the reference that they match."""
+def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part of a frame that matches one of the reference, that part's number."""
     for batch in batches:
-        parts = [aligned(f, r).get(p, -1) for f, r, p in zip(*(batch.column(c).to_pylist() for c in ("frame", "reference", "part")))]
-        yield batch.set_column(batch.schema.get_field_index("part"), "part", pa.array(parts, pa.int32()))
+        for host, shape, frame, reference in zip(*(c.to_pylist() for c in batch.columns)):
+            pairs = aligned(frame, reference)
+            yield pa.RecordBatch.from_arrays([pa.array([host] * len(pairs), pa.string()), pa.array([shape] * len(pairs), pa.int64()),
+                                              pa.array(pairs.keys(), pa.int32()), pa.array(pairs.values(), pa.int32())], ["host", "shape", "part", "place"])
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -191,14 +201,15 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.
     """
-    counted = kept(pages.select("host", "html").mapInArrow(_described, "host string, frame string, part int, size bigint, words bigint")
-                   .groupBy("host", "frame", "part")
-                   .agg(F.count(F.lit(1)).alias("pages"), F.sum("size").alias("size"), F.min("words").alias("least"), F.max("words").alias("most")), "page-parts")
-    common = counted.where("part = 0").groupBy("host").agg(F.max_by("frame", F.struct("pages", "frame")).alias("reference"))
-    rows = counted.join(common, "host").select("host", "reference", "frame", "part", "pages", "size", "least", "most")
-    parts = (rows.mapInArrow(_realigned, rows.schema).where("part >= 0").groupBy("host", "reference", "part")
+    counted = kept(pages.select("host", "html").mapInArrow(_described, "host string, shape bigint, frame string, part int, size bigint, words bigint")
+                   .groupBy("host", "shape", "part")
+                   .agg(F.count(F.lit(1)).alias("pages"), F.min("frame").alias("frame"), F.sum("size").alias("size"), F.min("words").alias("least"), F.max("words").alias("most")), "page-parts")
+    frames = counted.where("part = 0")
+    common = kept(frames.groupBy("host").agg(F.max_by("frame", F.struct("pages", "frame")).alias("reference")), "host-frames")
+    places = frames.join(common, "host").select("host", "shape", "frame", "reference").mapInArrow(_placed, "host string, shape bigint, part int, place int")
+    parts = (counted.drop("frame").join(places, ["host", "shape", "part"]).groupBy("host", F.col("place").alias("part"))
              .agg(F.sum("size").alias("size"), ((F.min("least") == F.max("most")) & (F.sum("pages") > 1)).alias("same")))
-    return parts.groupBy("host", "reference").agg(F.collect_list(F.struct("part", "size", "same")).alias("slots"))
+    return parts.groupBy("host").agg(F.collect_list(F.struct("part", "size", "same")).alias("slots")).join(common, "host")
 
 
 def _held(sizes: Iterable[tuple[int, int]], parents: list[int]) -> list[int]:

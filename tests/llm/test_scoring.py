@@ -105,6 +105,26 @@ def test_all_parts_that_vary_are_main_text(spark):
     assert found[12] == "Another kind"
 
 
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "ad-slot", "cookie-banner", "related-posts", "site-footer", "adverts"])
+def test_parts_inside_the_article_are_aside_by_any_word_of_their_name(spark, name):
+    page = '<body><article><h1>Head {k}</h1><div class="text">{text}</div><div class="{name}">Other {k} things</div></article>'
+    assert texts_of_pages(spark, [page.format(k=k, text=story(k, 5), name=name) for k in range(4)]) == [f"Head {k}\n\n{story(k, 5)}" for k in range(4)]
+
+
+def test_broken_attributes_leave_no_markup(spark):
+    page = """<body><article><p class="a"">One {k}</p><p title=it's>Two {k}</p><p title='a > b'>Three {k}</p><p data-x="1"y='2'>Four {k}</p><a href=x"y>Five</a></article>"""
+    assert texts_of_pages(spark, [page.format(k=k) for k in range(3)]) == [f"One {k}\n\nTwo {k}\n\nThree {k}\n\nFour {k}\n\nFive" for k in range(3)]
+
+
+def test_deep_and_wide_pages(spark):
+    deep = ["<div>" * depth + f"text {depth}" for depth in (1400, 1500)]
+    assert texts_of_pages(spark, deep) == ["text 1400", "text 1500"]
+    wide = "<body><article>" + "".join(f'<div class="{"abcdefgh"[k % 8]}">part {k}</div>' for k in range(6000))
+    assert texts_of_pages(spark, [wide, wide.replace("part", "other")])[0].count("\n\n") == 5999
+    for source in ("<a" * 300_000, "<a b=" * 100_000, "<a b='" * 100_000, "<" * 300_000, "<a href=\"x" * 50_000):
+        read_page(source)
+
+
 def test_frames_align_around_additions():
     plain, more = read_page("<body><nav>a</nav><main>b</main><footer>c</footer>").frame(), read_page("<body><nav>a</nav><div>new</div><main>b</main><footer>c</footer>").frame()
     assert aligned(more, plain) == {0: 0, 1: 1, 2: 2, 4: 3, 5: 4}
