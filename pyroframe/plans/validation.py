@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyroframe.functions.columns import key_hash32, q
 from pyroframe.operators import regression as R
 from pyroframe.operators.backtest import linear_backtest
+from pyroframe.operators.filling import column_medians, filled, missing_cells
 from pyroframe.operators.ranges import with_position
 from pyroframe.operators.sampling import split_exact
 from pyroframe.operators.scaling import Scaler, fit_standardizer
@@ -18,6 +19,7 @@ from pyroframe.plans.jobs import processed_exact
 from pyroframe.plans.models import model_features
 from pyroframe.plans.processed import FIRE
 from pyroframe.session import fresh_dir, output_path
+from pyroframe.sources.files import sink_dataset
 
 TREES, SEED, FOLDS = 10, 42, 3
 
@@ -31,13 +33,14 @@ def _model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str
     return spark.read.parquet(path), features
 
 
-def _forest_errors(train: DataFrame, test: DataFrame, features: list[str], scaler: Scaler, depth: int = 30, subset: str = "all"):
-    """A forest fitted on the scaled train rows, and the number of test rows, its RMSE and R2."""
-    rows, held = (R.assemble(scaler.transform(df, keep=(FIRE.target,)), features, keep=(FIRE.target,)) for df in (train, test))
+def forest_errors(train: DataFrame, test: DataFrame, features: list[str], scaler: Scaler, depth: int = 30, subset: str = "all",
+                  target: str = FIRE.target):
+    """A forest fitted on the scaled train rows, and its metrics on the test rows."""
+    rows, held = (R.assemble(scaler.transform(df.withColumn("_target", q(target)), keep=("_target",)), features, keep=("_target",)) for df in (train, test))
     rows = R.persisted(rows)
-    forest = R.fit_forest(rows, features, FIRE.target, trees=TREES, max_depth=depth, seed=SEED, subset=subset)
+    forest = R.fit_forest(rows, features, "_target", trees=TREES, max_depth=depth, seed=SEED, subset=subset)
     rows.unpersist()
-    return forest, R.regression_metrics(forest.transform(held), FIRE.target).first()
+    return forest, R.regression_metrics(forest.transform(held), "_target").first()
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, features = _model_rows(spark, data_dir)
     rows = []
     for year, (train_rows, test_rows, scaler, rmse, r2) in linear_backtest(data, features, FIRE.target, "acq_year").items():
-        _, forest = _forest_errors(data.where(F.col("acq_year") < year), data.where(F.col("acq_year") == year), features, scaler)
+        _, forest = forest_errors(data.where(F.col("acq_year") < year), data.where(F.col("acq_year") == year), features, scaler)
         rows.append((year, train_rows, test_rows, rmse, r2, forest["rmse"], None if r2 is None else forest["r2"]))
     return spark.createDataFrame(rows, "acq_year int, train_rows bigint, test_rows bigint, lr_rmse double, lr_r2 double, rf_rmse double, rf_r2 double")
 
@@ -67,7 +70,7 @@ def choose_forest(train: DataFrame, features: list[str]) -> list[tuple[int, str,
         rest, held = dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold)
         scaler = fit_standardizer(rest, features)
         for depth, subset in FOREST_SETTINGS:
-            errors[depth, subset].append(_forest_errors(rest, held, features, scaler, depth, SUBSETS[subset])[1]["rmse"])
+            errors[depth, subset].append(forest_errors(rest, held, features, scaler, depth, SUBSETS[subset])[1]["rmse"])
     means = [(*setting, sum(found) / len(found) if found else None) for setting, found in errors.items()]
     return sorted(means, key=lambda m: m[2] or 0.0)  # stable: ties keep the order of preference
 
@@ -81,8 +84,31 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     tried = choose_forest(train, features)
     chosen, error = tried[0][2] is not None, None
     if chosen:
-        forest, metrics = _forest_errors(train, test, features, fit_standardizer(train, features), tried[0][0], SUBSETS[tried[0][1]])
+        forest, metrics = forest_errors(train, test, features, fit_standardizer(train, features), tried[0][0], SUBSETS[tried[0][1]])
         forest.write().overwrite().save(output_path(spark, "models", "tuned_forest"))
         error = metrics["rmse"]
     rows = [(*setting, chosen and k == 0, error if k == 0 else None) for k, setting in enumerate(tried)]
     return spark.createDataFrame(rows, "max_depth int, split_features string, cv_rmse double, chosen boolean, test_rmse double")
+
+
+def gap_filling_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares trained on complete observations only, and on all with missing features
+    filled by their medians, both scored on the same test rows."""
+    cleaned = processed_exact(spark, data_dir)
+    features, cols = model_features(cleaned.data), [FIRE.key, FIRE.target]
+    paths = [fresh_dir(spark, name) for name in ("complete-rows", "kept-rows")]
+    for df, path in zip((cleaned.data, cleaned.after_outliers), paths):
+        df.select(FIRE.key, *[q(c).cast("double").alias(c) for c in [*features, FIRE.target]]).write.parquet(path)
+    split = split_exact(spark.read.parquet(paths[0]), FIRE.key, 0.1, SEED)
+    test, complete = (split.where(F.col("split") == side).drop("split") for side in ("test", "train"))
+    gaps = spark.read.parquet(paths[1]).join(test.select(FIRE.key), FIRE.key, "left_anti").select(*cols, *features)
+    medians = column_medians(gaps, features)
+    report = [(c, medians[c]) for c in features]
+    sink_dataset(spark.createDataFrame(report, "feature string, median double"), output_path(spark, "models", "feature_medians"))
+    path = output_path(spark, "datasets", "filled_training")
+    sink_dataset(filled(gaps, medians), path)
+    rows, test_rows = [], test.count()
+    for name, train, cells in (("complete", complete, 0), ("filled", spark.read.parquet(path), missing_cells(gaps, features))):
+        found = R.regression_metrics(R.fit_scaled_linear(train, features, FIRE.target).predict(test, [FIRE.target]), FIRE.target).first()
+        rows.append((name, train.count(), cells, test_rows, found["rmse"], found["mae"], found["r2"]))
+    return spark.createDataFrame(rows, "training string, train_rows bigint, filled_cells bigint, test_rows bigint, rmse double, mae double, r2 double")

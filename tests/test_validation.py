@@ -62,7 +62,7 @@ def test_forest_choice_deals_folds_by_hash(spark, monkeypatch):
         seen.append((depth, subset, sorted(r[0] for r in train.select("obs_id").collect()), sorted(r[0] for r in test.select("obs_id").collect())))
         return None, {"rmse": {20: 2.0, 30: 1.0}[depth]}
 
-    monkeypatch.setattr(validation, "_forest_errors", errors)
+    monkeypatch.setattr(validation, "forest_errors", errors)
     rows = yearly_rows([2015])
     tried = validation.choose_forest(table(spark, rows), FEATURES)
     assert tried == [(30, "third", 1.0), (30, "all", 1.0), (20, "third", 2.0), (20, "all", 2.0)]
