@@ -28,6 +28,7 @@ from pyroframe.llm.wordpieces import spread, text_blocks
 TRAINING_ROWS = 30_000  # labelled texts used at most, those with the smallest hashed ids
 USUAL_DISCOUNT = 0.75  # where there are too few expressions for an estimate
 PASSAGES = (1, 4, 16)  # words
+PIECES = 8  # of the table of expressions, a power of two
 TOXIC_FROM = 0.3
 KINDS = ("toxic", "ordinary")
 _U = np.uint64
@@ -142,25 +143,41 @@ def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(keys), batch.column(2).cast(pa.float32())], ["pair", "expression", "ratio"])
 
 
-def sorted_ratios(found: DataFrame) -> dict[str, np.ndarray]:
-    """The hashes of all words and pairs in order, and their ratios. There are at most as many as
-    the texts of ``TRAINING_ROWS`` labels have words."""
-    rows = found.mapInArrow(_hashed, "pair boolean, expression bigint, ratio float").orderBy("pair", "expression").select("pair", "expression", "ratio").toArrow()
-    words = rows.num_rows - (rows["pair"].to_numpy().sum() if rows.num_rows else 0)
-    parts = {"word": rows.slice(0, words), "pair": rows.slice(words)}
-    return {name + end: part[column].to_numpy() for name, part in parts.items() for end, column in (("", "expression"), ("_ratio", "ratio"))}
+def sorted_ratios(found: DataFrame) -> dict[str, list[tuple[np.ndarray, np.ndarray]]]:
+    """The hashes of all words and of all pairs in order, with their ratios. There are at most as
+    many as the texts of ``TRAINING_ROWS`` labels have words. They come in ``PIECES`` ranges of
+    equal width, so that the driver never holds more than a piece twice."""
+    rows = kept(found.mapInArrow(_hashed, "pair boolean, expression bigint, ratio float"), "ratios")
+    width = 2**64 // PIECES
+    out: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {"word": [], "pair": []}
+    for name, pieces in out.items():
+        for low in range(-(2**63), 2**63, width):
+            piece = rows.where((F.col("pair") == (name == "pair")) & F.col("expression").between(low, low + width - 1)).select("expression", "ratio").toArrow()
+            order = np.argsort(keys := piece["expression"].to_numpy())
+            pieces.append((keys[order], piece["ratio"].to_numpy()[order]))
+    return out
+
+
+def _looked_up(keys: np.ndarray, pieces: list[tuple[np.ndarray, np.ndarray]], otherwise: np.ndarray) -> np.ndarray:
+    """The ratios of hashed expressions; ``otherwise`` has the values for unknown ones."""
+    out, piece = otherwise.copy(), (keys // (2**64 // PIECES)) + PIECES // 2
+    for number, (known, ratios) in enumerate(pieces):
+        if len(known):
+            here = np.flatnonzero(piece == number)
+            at = np.minimum(np.searchsorted(known, keys[here]), len(known) - 1)
+            hit = known[at] == keys[here]
+            out[here[hit]] = ratios[at[hit]]
+    return out
 
 
-def passage_ratios(texts: list[str | None], ratios: dict[str, np.ndarray]) -> np.ndarray:
+def passage_ratios(texts: list[str | None], ratios: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
     """For each text and length of passages the highest ratio per word that a passage has. A
     shorter text is one passage; a text without words has 0. In passages of one word it
     counts without its predecessor."""
     words = _words(texts)
     values, sums = np.zeros(len(words.hashes)), []
-    for keys, of in ((words.hashes.view(np.int64), "word"), (_pairs(words)[1].view(np.int64), "pair")):
-        if len(ratios[of]):
-            at = np.minimum(np.searchsorted(ratios[of], keys), len(ratios[of]) - 1)
-            values = np.where(ratios[of][at] == keys, ratios[of + "_ratio"][at], values)
+    for keys, of in ((words.hashes, "word"), (_pairs(words)[1], "pair")):
+        values = _looked_up(keys.view(np.int64), ratios[of], values)
         sums.append(np.concatenate([[0], np.cumsum(values)]))
     counts, out = np.diff(words.starts), np.zeros((len(words.starts) - 1, len(PASSAGES)))
     for column, size in enumerate(PASSAGES):
@@ -201,8 +218,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     known = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and id is not null")
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
     known = kept(known.withColumn("teaches", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) > 0), "labels")
-    ratios = sorted_ratios(expression_ratios(rows, known.where("teaches").drop("teaches")))
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(sorted_ratios(expression_ratios(rows, known.where("teaches").drop("teaches"))))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,6 +228,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.start, part.stop - part.start), lists], ["id", "ratios"])
 
     compared = kept(rows.mapInArrow(compare, "id bigint, ratios array<double>"), "passage-ratios")
+    shared.destroy()
     taught = compared.join(F.broadcast(known.where("not teaches")), "id").select("ratios", "toxic").toPandas()
     weights = regression(np.array(taught["ratios"].tolist()).reshape(-1, len(PASSAGES)), taught["toxic"].to_numpy(float))
     sum_ = sum((F.col("ratios")[i] * float(w) for i, w in enumerate(weights[1:])), F.lit(float(weights[0])))
