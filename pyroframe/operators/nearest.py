@@ -18,13 +18,14 @@ def nearest_other(points: DataFrame) -> DataFrame:
     ``points`` has ``id``, ``group``, ``owner``, ``longitude`` and ``latitude`` in degrees. They
     are sorted into cells of space, and each looks for others in the cells around its own. One
     that finds none as near as a cell is wide looks again among larger cells. Points of one
-    owner at one place search once.
+    owner at one place search once. All joins are merged from both sides' shuffled rows, as any
+    of them can have a row for each point, too many to send whole to every executor.
     """
     turn, up = F.radians("longitude"), F.radians("latitude")
     places = (points.groupBy("group", "owner", "longitude", "latitude").agg(F.min("id").alias("id"))
               .withColumns({"x": F.cos(up) * F.cos(turn), "y": F.cos(up) * F.sin(turn), "z": F.sin(up)}))
     several = places.groupBy("group").agg((F.min("owner") < F.max("owner")).alias("several")).where("several").select("group")
-    places = places.join(several, "group").checkpoint()
+    places = places.join(several.hint("merge"), "group").checkpoint()
     left, side, found = places, FIRST_SIDE, []
     around = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("xyz", (i, j, k))]) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
     half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
@@ -34,16 +35,16 @@ def nearest_other(points: DataFrame) -> DataFrame:
         asking = left.withColumn("step", F.explode(around)).select("*", *cell(F.col("step"))).drop("step")
         held = places.select("group", *cell(), F.col("owner").alias("to_owner"), F.col("id").alias("other_id"),
                              F.col("longitude").alias("to_longitude"), F.col("latitude").alias("to_latitude"))
-        met = (asking.join(held, ["group", "cell_x", "cell_y", "cell_z"]).where(F.col("owner") != F.col("to_owner"))
+        met = (asking.join(held.hint("merge"), ["group", "cell_x", "cell_y", "cell_z"]).where(F.col("owner") != F.col("to_owner"))
                .withColumn("angle", 2 * F.asin(F.least(F.sqrt(height), F.lit(1.0)))))
         best = met.groupBy("id").agg(F.min(F.struct("angle", "to_owner", "other_id")).alias("best"))
         sure = best.where(F.col("best.angle") <= side * (1 - 1e-9)) if side < 2 else best  # an arc is longer than its chord
         sure = sure.checkpoint()
         found.append(sure)
-        left = left.join(sure, "id", "left_anti").checkpoint()
+        left = left.join(sure.hint("merge"), "id", "left_anti").checkpoint()
         if side >= 2 or left.isEmpty():
             break
         side *= GROWTH
     first = places.select("group", "owner", "longitude", "latitude", F.col("id").alias("place"))
     links = reduce(DataFrame.union, found).select(F.col("id").alias("place"), F.col("best.other_id"), F.col("best.angle"))
-    return points.join(first, ["group", "owner", "longitude", "latitude"]).join(links, "place").select("id", "other_id", "angle")
+    return points.join(first.hint("merge"), ["group", "owner", "longitude", "latitude"]).join(links.hint("merge"), "place").select("id", "other_id", "angle")

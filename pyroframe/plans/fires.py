@@ -91,12 +91,12 @@ def neighbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(FIRE.key).alias("id"), "group", F.col(FIRE.group).alias("owner"), "longitude", "latitude").checkpoint()
     found = nearest_other(points)
     values = raw.select(F.col(FIRE.key).alias("neighbour_obs_id"), F.col(FIRE.group).alias("Neighbour"), *[F.col(c).alias(f"Neighbour_{c}") for c in NEIGHBOUR_VALUES])
-    near = (found.join(points.select(F.col("id").alias("other_id"), F.col("longitude").alias("Neighbour_c_longitude")), "other_id")
+    near = (found.join(points.select(F.col("id").alias("other_id"), F.col("longitude").alias("Neighbour_c_longitude")).hint("merge"), "other_id")
             .select(F.col("id").alias(FIRE.key), F.col("other_id").alias("neighbour_obs_id"), (F.col("angle") * EARTH_KM).alias("distance_km"), "Neighbour_c_longitude")
-            .join(values, "neighbour_obs_id"))
+            .join(values.hint("merge"), "neighbour_obs_id"))  # outlines are long: no side goes whole to every executor
     path = output_path(spark, "datasets", "observations_with_neighbours")
     own = raw.drop(*[c for c in raw.columns if c in near.columns and c != FIRE.key])
-    sink_dataset(own.join(near, FIRE.key, "left"), path)
+    sink_dataset(own.join(near.hint("merge"), FIRE.key, "left"), path)
     return spark.read.parquet(path).select(FIRE.key, "neighbour_obs_id", "Neighbour", "distance_km", "Neighbour_frp", "Neighbour_acq_time", "Neighbour_CH_mean", "Neighbour_c_longitude")
 
 

@@ -37,6 +37,12 @@ def test_nearest_other_equals_all_pairs(spark):
     assert all(found[i][1] == pytest.approx(best[0], abs=1e-8) for i, best in expected.items())
 
 
+def test_points_are_never_sent_whole_to_every_executor(spark):
+    found = nearest_other(spark.range(400).selectExpr("id", "id % 3 AS group", "id % 7 AS owner", "id / 9D AS longitude", "id / 11D AS latitude"))
+    assert len(found.collect()) == 400
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_centres_of_outlines(spark):
     shapes = {"POLYGON ((0 0, 4 1, 2 6))": (2, 3), "  polygon((1 1,3 1,\n3 2 ), (1 1, 2 2, 1 2))": (2, 1.5), "POLYGON EMPTY": None, "POINT (1 1)": None, "POLYGON ((1, 2 3))": None, None: None, "": None}
     rows = fires.with_centre(spark.createDataFrame([(s,) for s in shapes], "s string"), "s").collect()
