@@ -129,6 +129,6 @@ def next_burn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         model.save(spark, output_path(spark, "models", "next_burn"))  # its scaling serves the forest too
         errors[1] = regression_metrics(model.predict(test, ["next_frp"]), "next_frp").first()["rmse"]
         forest, metrics = forest_errors(train, test, features, model.scaler, target="next_frp")
-        forest.write().overwrite().save(output_path(spark, "models", "next_burn_forest"))
+        forest.save(output_path(spark, "models", "next_burn_forest"))
         errors[2] = metrics["rmse"]
     return spark.createDataFrame([(*rows, *errors)], "train_rows bigint, test_rows bigint, unchanged_rmse double, lr_rmse double, rf_rmse double")

@@ -540,7 +540,7 @@ def benchmark_models(spark: SparkSession, data_dir: str, models=M.MODEL_NAMES) -
 
 
 def gbt_scaled_eval(spark: SparkSession, data_dir: str, rounds: int = 100, max_depth: int = 30) -> DataFrame:
-    """Scaling plus boosting as one MLlib pipeline, on the per-row hash split."""
+    """Scaling plus boosting as one model, on the per-row hash split."""
     R.check_depth(max_depth)
     data = processed_exact(spark, data_dir).data
     prep = M.hash_split_prepare(data)

@@ -85,7 +85,7 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen, error = tried[0][2] is not None, None
     if chosen:
         forest, metrics = forest_errors(train, test, features, fit_standardizer(train, features), tried[0][0], SUBSETS[tried[0][1]])
-        forest.write().overwrite().save(output_path(spark, "models", "tuned_forest"))
+        forest.save(output_path(spark, "models", "tuned_forest"))
         error = metrics["rmse"]
     rows = [(*setting, chosen and k == 0, error if k == 0 else None) for k, setting in enumerate(tried)]
     return spark.createDataFrame(rows, "max_depth int, split_features string, cv_rmse double, chosen boolean, test_rmse double")
