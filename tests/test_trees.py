@@ -34,6 +34,29 @@ def test_subtrees_are_dealt_out(rows, monkeypatch):
     assert together.featureImportances.toArray() == pytest.approx(alone.featureImportances.toArray())
 
 
+def test_tasks_share_the_work_of_a_small_tree(rows, monkeypatch):
+    alone = fit_tree(rows, COLS, "y", max_depth=12)
+    monkeypatch.setattr(T, "PIECE", 50)
+    together = fit_tree(rows, COLS, "y", max_depth=12)
+    assert together.parts.count() > 12
+    assert predictions(together, rows) == pytest.approx(predictions(alone, rows))
+    assert together.featureImportances.toArray() == pytest.approx(alone.featureImportances.toArray())
+
+
+@pytest.mark.parametrize("size", range(2, T.FEW + 1))
+def test_few_rows_split_as_many_do(size):
+    draw = np.random.default_rng(size)
+    bins, w = draw.integers(0, 5, (40, size, 6)).astype("u1"), draw.integers(1, 4, (40, size)).astype(float)
+    y = draw.integers(0, 9, (40, size)).astype(float)
+    y -= ((w * y).sum(1) / w.sum(1))[:, None]
+    barred = draw.random((40, 6)).argsort(1)[:, 4:]
+    many = T.best_splits(T.sums(np.repeat(np.arange(40), size), bins.reshape(-1, 6), y.ravel(), w.ravel(), 40, 5), barred)
+    feature, cut, gain = T.best_splits_of_few(bins, y, w, barred)
+    assert gain == pytest.approx(many[2], abs=1e-9)
+    real = gain > 1e-9
+    assert (feature[real] == many[0][real]).all() and (cut[real] == many[1][real]).all()
+
+
 def test_deep_tree_separates_all_different_rows(rows):
     means = {tuple(r[:3]): r[3] for r in rows.groupBy(*COLS).agg(F.avg("y")).collect()}
     known = [means[tuple(r)] for r in rows.orderBy("id").select(*COLS).collect()]
