@@ -189,3 +189,14 @@ def test_merge_deliveries_twice_changes_nothing(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/fire_obs.parquet").count()
     assert first == second and len(first) >= raw
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_a_line_is_cut_into_fields_once(spark):
+    # made-up delivery lines
+    lines = spark.createDataFrame([("a.tsv", 1, "x\ty\tz"), ("a.tsv", 2, "1\t2.5\tc"), ("a.tsv", 3, "1\tb\tc")], "file_name string, line_no int, line string")
+    schema = T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.DoubleType()), T.StructField("z", T.StringType())])
+    records, quarantine = parse_records(lines.withColumn("received_at", F.current_timestamp()), schema)
+    for rows in (records, quarantine):
+        assert "element_at(split(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [r[3:] for r in records.collect()] == [(1, 2.5, "c")]
+    assert [r["reason"] for r in quarantine.collect()] == ["unparsable:y"]
