@@ -18,7 +18,7 @@ from pyroframe.operators.scaling import Scaler, fit_standardizer
 from pyroframe.plans.jobs import processed_exact
 from pyroframe.plans.models import model_features
 from pyroframe.plans.processed import FIRE
-from pyroframe.session import fresh_dir, output_path
+from pyroframe.session import fresh_dir, output_path, side_by_side
 from pyroframe.sources.files import sink_dataset
 
 TREES, SEED, FOLDS = 10, 42, 3
@@ -46,10 +46,13 @@ def forest_errors(train: DataFrame, test: DataFrame, features: list[str], scaler
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares and a forest, trained on all years before each year and scored on it."""
     data, features = _model_rows(spark, data_dir)
-    rows = []
-    for year, (train_rows, test_rows, scaler, rmse, r2) in linear_backtest(data, features, FIRE.target, "acq_year").items():
+
+    def tested(year: int, found: tuple) -> tuple:
+        train_rows, test_rows, scaler, rmse, r2 = found
         _, forest = forest_errors(data.where(F.col("acq_year") < year), data.where(F.col("acq_year") == year), features, scaler)
-        rows.append((year, train_rows, test_rows, rmse, r2, forest["rmse"], None if r2 is None else forest["r2"]))
+        return year, train_rows, test_rows, rmse, r2, forest["rmse"], None if r2 is None else forest["r2"]
+
+    rows = side_by_side(spark, tested, list(linear_backtest(data, features, FIRE.target, "acq_year").items()))
     return spark.createDataFrame(rows, "acq_year int, train_rows bigint, test_rows bigint, lr_rmse double, lr_r2 double, rf_rmse double, rf_r2 double")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyroframe.operators.backtest import linear_backtest
 from pyroframe.operators.regression import fit_linear, regression_metrics
 from pyroframe.operators.scaling import fit_standardizer
 from pyroframe.plans import validation
+from pyroframe.session import side_by_side
 
 FEATURES = ["acq_year", "x", "same", "spring", "fall"]
 
@@ -83,3 +86,13 @@ def test_one_forest_is_chosen_and_scored(spark, monkeypatch):
     backtest = validation.yearly_backtest(spark, "").collect()
     assert [(r["acq_year"], r["train_rows"], r["test_rows"]) for r in backtest] == [(2016, 40, 40)]
     assert backtest[0]["rf_rmse"] > 0
+
+
+def test_independent_fits_overlap_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=60)  # passes only while two are at work
+
+    def fitted(k, rows):
+        both.wait()
+        return k, spark.range(rows).count()
+
+    assert side_by_side(spark, fitted, [(k, 10 * k) for k in range(4)], at_once=2) == [(k, 10 * k) for k in range(4)]
