@@ -67,14 +67,17 @@ def choose_forest(train: DataFrame, features: list[str]) -> list[tuple[int, str,
     path = fresh_dir(train.sparkSession, "folds")
     placed.withColumn("_fold", F.col("position") % FOLDS).write.parquet(path)
     dealt = train.sparkSession.read.parquet(path)
-    errors: dict[tuple[int, str], list[float]] = {setting: [] for setting in FOREST_SETTINGS}
     rows = dealt.count()
-    for fold in range(min(rows, FOLDS) if rows > 1 else 0):
+    folds = range(min(rows, FOLDS) if rows > 1 else 0)
+    scalers = [fit_standardizer(dealt.where(F.col("_fold") != fold), features) for fold in folds]
+
+    def error(fold: int, depth: int, subset: str) -> float:
         rest, held = dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold)
-        scaler = fit_standardizer(rest, features)
-        for depth, subset in FOREST_SETTINGS:
-            errors[depth, subset].append(forest_errors(rest, held, features, scaler, depth, SUBSETS[subset])[1]["rmse"])
-    means = [(*setting, sum(found) / len(found) if found else None) for setting, found in errors.items()]
+        return forest_errors(rest, held, features, scalers[fold], depth, SUBSETS[subset])[1]["rmse"]
+
+    errors = side_by_side(train.sparkSession, error, [(fold, *setting) for setting in FOREST_SETTINGS for fold in folds])
+    found = [errors[k * len(folds):(k + 1) * len(folds)] for k in range(len(FOREST_SETTINGS))]
+    means = [(*setting, sum(own) / len(own) if own else None) for setting, own in zip(FOREST_SETTINGS, found)]
     return sorted(means, key=lambda m: m[2] or 0.0)  # stable: ties keep the order of preference
 
 
