@@ -475,11 +475,15 @@ def density_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def _prepared(spark: SparkSession, data_dir: str):
-    data = processed_exact(spark, data_dir).data
+def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned dataset, written once, as splitting, scaling and fitting all read it."""
     path = fresh_dir(spark, "model-input")
-    sink_dataset(data, path)
-    return M.prepare(spark.read.parquet(path))
+    sink_dataset(processed_exact(spark, data_dir).data, path)
+    return spark.read.parquet(path)
+
+
+def _prepared(spark: SparkSession, data_dir: str):
+    return M.prepare(_model_input(spark, data_dir))
 
 
 def _model_eval(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -565,7 +569,7 @@ def forest_hash_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, data_dir: str, rounds: int = 100, max_depth: int = 30) -> DataFrame:
     """Boosted-tree feature importances, trained outside the 20% smallest key hashes."""
-    data = processed_exact(spark, data_dir).data
+    data = _model_input(spark, data_dir)
     feats = M.model_features(data)
     base = data.select("obs_id", F.col("frp").cast("double").alias("frp"),
                        *[F.col(ident(c)).cast("double").alias(c) for c in feats])
