@@ -546,8 +546,7 @@ def benchmark_models(spark: SparkSession, data_dir: str, models=M.MODEL_NAMES) -
 def gbt_scaled_eval(spark: SparkSession, data_dir: str, rounds: int = 100, max_depth: int = 30) -> DataFrame:
     """Scaling plus boosting as one model, on the per-row hash split."""
     R.check_depth(max_depth)
-    data = processed_exact(spark, data_dir).data
-    prep = M.hash_split_prepare(data)
+    prep = M.hash_split_prepare(_model_input(spark, data_dir))
     if prep.train_rows == 0:
         return M.error_fit_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     model = R.fit_gbt_pipeline(prep.train, prep.features, prep.target, rounds=rounds, max_depth=max_depth)
@@ -557,8 +556,7 @@ def gbt_scaled_eval(spark: SparkSession, data_dir: str, rounds: int = 100, max_d
 
 def forest_hash_split_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten bagged trees of depth 20, a third of the features per split, hash split."""
-    data = processed_exact(spark, data_dir).data
-    prep = M.hash_split_prepare(data)
+    prep = M.hash_split_prepare(_model_input(spark, data_dir))
     if prep.train_rows == 0:
         return M.error_fit_metrics(prep, prep.test.selectExpr("obs_id", "frp", "CAST(NULL AS DOUBLE) AS prediction"))
     train = R.persisted(R.assemble(prep.train, prep.features, keep=(prep.target,)))

@@ -82,3 +82,11 @@ def test_processed_dataset_keeps_rows_within_approximate_fences(spark, sf001):
     assert found.where(F.col("acq_spring") + F.col("acq_summer") + F.col("acq_fall") + F.col("acq_winter") != 1).count() == 0
     audit = spark.read.option("header", "true").csv(output_path(spark, "reports", "processed_row_audit")).collect()
     assert int(audit[-1]["rows"]) == len(kept)
+
+
+def test_models_read_cleaned_rows_that_were_written_once(spark, sf001, monkeypatch):
+    seen, features = [], jobs.M.model_features
+    monkeypatch.setattr(jobs.M, "model_features", lambda df, *a, **k: seen.append(df) or features(df, *a, **k))
+    jobs.forest_hash_split_eval(spark, sf001)
+    jobs.tree_importance(spark, sf001, rounds=1)
+    assert len(seen) == 2 and all("model-input" in f for df in seen for f in df.inputFiles())
