@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pyroframe.operators.mlp import fit_mlp, workers
 from pyroframe.operators.regression import regression_metrics
-from pyroframe.plans import jobs
+from pyroframe.plans import jobs, processed
 from pyroframe.session import output_path
 
 
@@ -90,3 +90,10 @@ def test_models_read_cleaned_rows_that_were_written_once(spark, sf001, monkeypat
     jobs.forest_hash_split_eval(spark, sf001)
     jobs.tree_importance(spark, sf001, rounds=1)
     assert len(seen) == 2 and all("model-input" in f for df in seen for f in df.inputFiles())
+
+
+def test_target_is_kept_while_its_quartiles_are_found(spark, sf001, monkeypatch):
+    kept, fences = [], processed.iqr_fences
+    monkeypatch.setattr(processed, "iqr_fences", lambda df, *a: kept.append(df.is_cached) or fences(df, *a))
+    jobs.processed_exact(spark, sf001)
+    assert kept == [True]
