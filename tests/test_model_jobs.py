@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pyroframe.operators.mlp import fit_mlp, workers
+from pyroframe.operators.mlp import fit_mlp, packed, unpacked, workers
 from pyroframe.operators.regression import regression_metrics
 from pyroframe.plans import jobs, processed
 from pyroframe.session import output_path
@@ -31,6 +31,14 @@ def test_network_learns_what_the_mean_cannot(spark):
     assert min(losses) < losses[0] / 10
 
 
+def test_packed_rows_are_the_rows(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 3.0, False), (4.0, 5.0, 6.0, True), (7.0, 8.0, 9.0, False)], "_y double, _f0 double, _f1 double, _val boolean").coalesce(1)
+    blocks = packed(rows, ["_f0", "_f1"])
+    assert dict(blocks.dtypes) == dict.fromkeys(["x", "y", "vx", "vy"], "binary")
+    (block,) = unpacked(blocks.toPandas(), 2)
+    assert [part.tolist() for part in block] == [[[2.0, 3.0], [8.0, 9.0]], [1.0, 7.0], [[5.0, 6.0]], [4.0]]
+
+
 def test_training_tasks_grow_with_the_rows():
     assert [workers(n) for n in (0, 1, 144, 2_185, 10**6, 10**9)] == [1, 1, 1, 4, 84, 2636]
 
