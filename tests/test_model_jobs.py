@@ -31,6 +31,14 @@ def test_network_learns_what_the_mean_cannot(spark):
     assert min(losses) < losses[0] / 10
 
 
+def test_incomplete_rows_drop_out_before_lists_are_parsed(spark):
+    schema = processed.observation_schema()
+    rows = spark.createDataFrame([tuple("1.5" if f.name == "frp" else None for f in schema)], schema)
+    plan = processed.build_processed(rows, relative_error=None).data._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert 0 < condition.index("t2m_min") < condition.index("split(")
+
+
 def test_packed_rows_are_the_rows(spark):
     rows = spark.createDataFrame([(1.0, 2.0, 3.0, False), (4.0, 5.0, 6.0, True), (7.0, 8.0, 9.0, False)], "_y double, _f0 double, _f1 double, _val boolean").coalesce(1)
     blocks = packed(rows, ["_f0", "_f1"])
