@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyroframe.session import fresh_dir
+from pyroframe.session import fresh_dir, local_path
 from pyroframe.sources.deliveries import parse_records, validation_report
 from pyroframe.sources.files import scan_csv_export, scan_csv_typed, scan_report_files, sink_csv
 from pyroframe.sources.reports import compare_models, normalized_reports, parse_reports
@@ -103,6 +103,21 @@ def test_files_of_one_batch_keep_each_key_from_its_earliest_arrival(spark):
     assert found == {1: ("in/a.tsv", "1.5,2"), 2: ("in/a.tsv", None), 3: ("in/a.tsv", "NA"), 9: ("in/c.tsv", "first"), None: ("in/c.tsv", "no id")}
 
 
+def test_stream_opens_no_more_key_stores_than_its_cores_can_use(spark):
+    landing, state = fresh_dir(spark, "landing"), fresh_dir(spark, "state")
+    _land(spark, landing, 0, FILE_A)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_delivery_stream(spark, landing + "/delivery=*", state, state + "/_stream", SCHEMA)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(f"{local_path(state)}/_keys/state/0") if name.isdigit()]
+    assert len(stores) == min(40, 4 * spark.sparkContext.defaultParallelism)
+    assert ingested_records(spark, state).count() == 3
+
+
 def test_upsert_is_idempotent(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     rec = spark.createDataFrame([(2, "c", T0, "f1", 2), (2, "d", T0 + dt.timedelta(1), "f2", 2), (3, "e", T0, "f1", 3)],
