neighbour_features: look for the nearest fire in fewer cells

Symptom: neighbour_features shuffled about 12 times as many bytes as it read.
Evidence: Nearly half of them were copies of the points: every search step sent each point to all 27 cells around it, with its three space coordinates.
Fix: A point is now only sent to the cells within a quarter of a cell's width, 3.4 on average and 8 at most, without the coordinates. Pairs farther apart than that are dropped before grouping. Cells grow fourfold instead of eightfold between steps, so a search meets no more candidates than before.
Effect: at 1 GB of input CPU 1331 -> 1083 s, shuffle 9.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 646 -> 193 MB; at 6 GB of input CPU 5145 -> 4360 s, shuffle 53.68 -> 31.32 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 7.35 GB, longest task 61 -> 51 s, peak JVM execution memory of a task 688 -> 352 MB; with hot keys, at 1 GB of input CPU 1069 -> 1028 s, shuffle 9.50 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 646 -> 193 MB.

@@ -7,7 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FIRST_SIDE, GROWTH = 2.0**-10, 8.0  # of the cells, for a sphere of radius 1
+FIRST_SIDE, GROWTH = 2.0**-10, 4.0  # of the cells, for a sphere of radius 1
+CELL = ["cell_x", "cell_y", "cell_z"]
+
+
+def in_cells(points: DataFrame, side: float, reach: float = 0.0) -> DataFrame:
+    """The points with the cell of space that they are in; with a ``reach``, a row for each cell
+    that is no farther along any axis. Cells are ``side`` wide, for a sphere of radius 1."""
+    turn, up = F.radians("longitude"), F.radians("latitude")
+    for cell, at in zip(CELL, (F.cos(up) * F.cos(turn), F.cos(up) * F.sin(turn), F.sin(up))):
+        at = F.nanvl(at, F.lit(0.0))  # the centre of the sphere for a place that is not a number
+        points = points.withColumn(cell, F.explode(F.sequence(F.floor((at - reach) / side), F.floor((at + reach) / side))))
+    return points
 
 
 def nearest_other(points: DataFrame) -> DataFrame:
@@ -16,33 +27,28 @@ def nearest_other(points: DataFrame) -> DataFrame:
     Points without any other owner in their group are left out.
 
     ``points`` has ``id``, ``group``, ``owner``, ``longitude`` and ``latitude`` in degrees. They
-    are sorted into cells of space, and each looks for others in the cells around its own. One
-    that finds none as near as a cell is wide looks again among larger cells. Points of one
-    owner at one place search once. All joins are merged from both sides' shuffled rows, as any
-    of them can have a row for each point, too many to send whole to every executor.
+    are sorted into cells of space, and each looks for others within a quarter of a cell's width,
+    so in one or two cells along each axis. One that finds none looks again among larger cells.
+    Points of one owner at one place search once. All joins are merged from both sides' shuffled
+    rows, as any of them can have a row for each point, too many to send whole to every executor.
     """
-    turn, up = F.radians("longitude"), F.radians("latitude")
-    places = (points.groupBy("group", "owner", "longitude", "latitude").agg(F.min("id").alias("id"))
-              .withColumns({"x": F.cos(up) * F.cos(turn), "y": F.cos(up) * F.sin(turn), "z": F.sin(up)}))
+    places = points.groupBy("group", "owner", "longitude", "latitude").agg(F.min("id").alias("id"))
     several = places.groupBy("group").agg((F.min("owner") < F.max("owner")).alias("several")).where("several").select("group")
     places = places.join(several.hint("merge"), "group").checkpoint()
     left, side, found = places, FIRST_SIDE, []
-    around = F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("xyz", (i, j, k))]) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
     half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
     height = half("latitude", "to_latitude") + F.cos(F.radians("latitude")) * F.cos(F.radians("to_latitude")) * half("longitude", "to_longitude")
     while True:
-        cell = lambda step=None: [(F.floor(F.col(a) / side) + (step[a] if step is not None else 0)).alias(f"cell_{a}") for a in "xyz"]
-        asking = left.withColumn("step", F.explode(around)).select("*", *cell(F.col("step"))).drop("step")
-        held = places.select("group", *cell(), F.col("owner").alias("to_owner"), F.col("id").alias("other_id"),
-                             F.col("longitude").alias("to_longitude"), F.col("latitude").alias("to_latitude"))
-        met = (asking.join(held.hint("merge"), ["group", "cell_x", "cell_y", "cell_z"]).where(F.col("owner") != F.col("to_owner"))
+        reach = side / 4
+        held = in_cells(places, side).select("group", *CELL, F.col("owner").alias("to_owner"), F.col("id").alias("other_id"),
+                                             F.col("longitude").alias("to_longitude"), F.col("latitude").alias("to_latitude"))
+        met = (in_cells(left, side, reach).join(held.hint("merge"), ["group", *CELL]).where(F.col("owner") != F.col("to_owner"))
                .withColumn("angle", 2 * F.asin(F.least(F.sqrt(height), F.lit(1.0)))))
-        best = met.groupBy("id").agg(F.min(F.struct("angle", "to_owner", "other_id")).alias("best"))
-        sure = best.where(F.col("best.angle") <= side * (1 - 1e-9)) if side < 2 else best  # an arc is longer than its chord
-        sure = sure.checkpoint()
+        near = met.where(F.col("angle") <= reach * (1 - 1e-9)) if reach < 2 else met  # an arc is longer than its chord
+        sure = near.groupBy("id").agg(F.min(F.struct("angle", "to_owner", "other_id")).alias("best")).checkpoint()
         found.append(sure)
         left = left.join(sure.hint("merge"), "id", "left_anti").checkpoint()
-        if side >= 2 or left.isEmpty():
+        if reach >= 2 or left.isEmpty():
             break
         side *= GROWTH
     first = places.select("group", "owner", "longitude", "latitude", F.col("id").alias("place"))

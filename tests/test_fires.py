@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pyroframe.operators.filling import column_medians, filled, missing_cells
-from pyroframe.operators.nearest import nearest_other
+from pyroframe.operators.nearest import in_cells, nearest_other
 from pyroframe.plans import fires, jobs, validation
 from pyroframe.session import output_path
 
@@ -43,6 +43,28 @@ def test_points_are_never_sent_whole_to_every_executor(spark):
     assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_points_look_into_few_cells(spark):
+    draw = random.Random(10)
+    points = spark.createDataFrame([(k, draw.uniform(-180, 180), math.degrees(math.asin(draw.uniform(-1, 1)))) for k in range(2000)], "id int, longitude double, latitude double")
+    held = in_cells(points, 0.25)
+    assert held.count() == 2000
+    asking = in_cells(points, 0.25, 0.25 / 4)
+    assert 2000 <= asking.count() < 4 * 2000
+    assert asking.groupBy("id").count().where("count > 8").isEmpty()
+    assert held.join(asking, held.columns, "left_anti").isEmpty()
+
+
+def test_nearest_other_of_odd_points(spark):
+    nan = math.nan
+    points = [(1, 1, 1, 0.0, 0.0), (2, 1, 2, 1.0, 0.0), (3, 1, 3, nan, 0.0),  # no number: as far as can be from all
+              (4, 2, 1, nan, 0.0), (5, 2, 2, 170.0, 0.0), (6, 2, 3, 0.0, nan),
+              (7, None, 1, 0.0, 0.0), (8, None, 2, 0.0, 0.0), (9, 1, None, 0.0, 0.0), (10, 1, 1, None, 0.0),
+              (11, 3, 1, 0.0, 0.0), (11, 3, 1, 0.0, 0.0), (11, 3, 1, 40.0, 0.0), (12, 3, 2, 42.0, 0.0), (None, 3, 4, 0.0, 80.0)]
+    found = nearest_other(spark.createDataFrame(points, "id int, group int, owner int, longitude double, latitude double")).collect()
+    assert sorted((r["id"], r["other_id"], round(math.degrees(r["angle"]))) for r in found) == [
+        (1, 2, 1), (2, 1, 1), (3, 1, 180), (4, 5, 180), (5, 4, 180), (6, 4, 180), (11, 12, 2), (11, 12, 2), (11, 12, 2), (12, 11, 2)]
+
+
 def test_centres_of_outlines(spark):
     shapes = {"POLYGON ((0 0, 4 1, 2 6))": (2, 3), "  polygon((1 1,3 1,\n3 2 ), (1 1, 2 2, 1 2))": (2, 1.5), "POLYGON EMPTY": None, "POINT (1 1)": None, "POLYGON ((1, 2 3))": None, None: None, "": None}
     rows = fires.with_centre(spark.createDataFrame([(s,) for s in shapes], "s string"), "s").collect()
