personal_data: look closely only at texts with signs of identifiers

Symptom: op11_personal_data spent 358 s of Python CPU a GB of documents.
Evidence: In a profile of 4,000 texts the six rewriting steps for disguised identifiers took 313 of 360 ms for a million characters. They searched every text one after the other, but only 242 texts hold anything that a step or a plain pattern could match.
Fix: Arrow now searches many texts at once for anything that a pattern or a rewriting step could match. Only texts that have some of it go through the steps, which are as before.
Effect: at 0.6 GB of input CPU 426 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2916 -> 850 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 213 -> 130 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,12 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyroframe.llm.files import table
 
 KINDS = ("email", "ip", "card", "phone")
+PIECE = 1024  # texts that are copied and searched at a time
 _SPANS = "array<struct<kind:string,start:int,end:int,disguised:boolean>>"
 
 # Letters and signs that look like ASCII ones but have no such compatibility form.
@@ -53,6 +55,17 @@ _BETWEEN_DIGITS = re.compile(rf"(?<=[0-9]) {{1,3}}(?:{_DOT}) {{1,3}}(?=[0-9])",
 _DOTTED = rf"(?:\.|[ _]{{1,3}}(?:{_DOT})[ _]{{1,3}}| \. (?-i:(?=[a-z])))"
 _ADDRESS = re.compile(
     rf"(?<=[a-z0-9])(?:[ _]{{1,3}}(?:at|arroba|arobase)[ _]{{1,3}}| {{0,2}}@ {{0,2}})(?=[a-z0-9])[a-z0-9-]+(?:{_DOTTED}[a-z0-9-]+)+", re.I)
+# What every text in plain characters has that holds an identifier or that a rewriting step
+# changes. Arrow searches many texts for all of it in one pass, but cannot look around a match.
+_SIGN = "|".join((
+    "@", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "[0-9](?:[ -]?[0-9]){15}", r"\+[0-9][ ().0-9-]+[0-9]",
+    rf"(?i:[(\[{{<] ?(?:at|arroba|arobase|{_DOT}|\.) ?[)\]}}>])",
+    rf"(?:{_NUMBER})[ ,-]{{1,2}}(?:{_NUMBER}|(?i:{_DOT})|[0-9])",
+    r"\b(?i:plus)[ -][0-9]",
+    r"\b(?:[0-9]+[OolI]|[OolI]+[0-9])[0-9OolI]*\b",
+    rf"[0-9] {{1,3}}(?i:{_DOT}) {{1,3}}[0-9]",
+    rf"(?i:[a-z0-9][ _]{{1,3}}(?:at|arroba|arobase)[ _]{{1,3}}[a-z0-9-]+(?:\.|[ _]{{1,3}}(?:{_DOT})[ _]{{1,3}}| \. )[a-z0-9-])",
+    "[\u0130\u0131]"))  # Turkish letters that Python, unlike Arrow, takes for an i if case doesn't matter
 _PART = re.compile(rf"^(?:[ _]+(?:at|arroba|arobase)[ _]+| *@ *)|[ _]+(?:{_DOT})[ _]+| \. ", re.I)
 
 
@@ -172,11 +185,22 @@ def text_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     return [(KINDS[kind], *place) for kind, *place in sorted(found)]
 
 
+def column_spans(texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
+    """The :func:`text_spans` of every text. Most texts have no sign of any, and are not looked
+    at any closer."""
+    spans = []
+    for start in range(0, len(texts), PIECE):
+        piece = texts.slice(start, PIECE).to_pylist()
+        plain = pa.array([Rewritten(text or "").text for text in piece], pa.large_string())
+        spans += [text_spans(text) if sign else [] for text, sign in zip(piece, pc.match_substring_regex(plain, _SIGN).to_pylist())]
+    return spans
+
+
 def _found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())]))
     names = [f.name for f in kind.value_type]
     for batch in batches:
-        spans = [[dict(zip(names, s)) for s in text_spans(text.as_py())] for text in batch.column(1)]
+        spans = [[dict(zip(names, s)) for s in found] for found in column_spans(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["row", "spans"])
 
 

@@ -7,9 +7,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from pyroframe.llm.personal_data import KINDS, document_identifiers, identifiers, personal_data, text_spans
+from pyroframe.llm.personal_data import KINDS, column_spans, document_identifiers, identifiers, personal_data, text_spans
 
 from .rows import documents, odd_rows
 
@@ -65,6 +66,22 @@ def test_plain_spans_stay_beside_longer_disguised_ones():
     assert text_spans(text) == [("email", 25, 32, False), ("email", 25, 42, True), ("card", 4, 20, False)]
 
 
+def test_columns_have_the_spans_of_their_texts():
+    draw = random.Random(6)
+    parts = [*"abcdelnOoIl0159@.,-_ ()[]<>+\n", " ", " ", "  ", " at ", "_at_", " AT ", "arroba", "dot", " DOT ", "punkt", "point", "po\u0131nt", "PO\u0130NT", " one", "two ",
+             "Three", "f\u00fcnf", "plus ", "plu\u017f ", "\N{SOFT HYPHEN}", "\u0131", "\u00e9", "\uff14", "\u2013", "\u00a0", ".com", " . ", "192.0.2.1", "a@b.com", "4111 1111", "+1 017 555"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)] + [None, ""]
+    assert column_spans(pa.array(texts)) == [text_spans(text) for text in texts]
+
+
+def test_texts_without_any_sign_are_not_searched(monkeypatch):
+    searched = []
+    monkeypatch.setattr("pyroframe.llm.personal_data.text_spans", lambda text: searched.append(text) or text_spans(text))
+    texts = ["One day we met at the station, plus two friends (at last).", "In 1999 it cost 3.50 \u2013 not more", None, "", "jdoe (at) b.com", "call +1 017 555 7713"]
+    assert [len(spans) for spans in column_spans(pa.array(texts))] == [0, 0, 0, 0, 1, 1]
+    assert searched == texts[4:]
+
+
 def test_long_texts_take_linear_time():
     for part in ("a", "1", "@", "a@", "1.", "+1 ", " ", "one ", " at a", "a@b.c (at) ", "("):
         text_spans(part * (200_000 // len(part)))
